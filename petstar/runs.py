@@ -10,13 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
+from petstar.operators import checks as C
 from petstar.operators import dims as D
 from petstar.operators import enrich as E
 from petstar.operators import marts as M
 from petstar.operators import reports as R
+from petstar.functions.sql_text import date_sql, double_sql, int_sql
 from petstar.operators.fact import build_fact
-from petstar.operators.star import build_star
+from petstar.operators import star as S
+from petstar.plans import etl
 from petstar.schema import PRODUCT
+from petstar.session import scratch_path
+from petstar.sources.catalog import TableStore
 from petstar.sources.tables import read_raw, read_star, read_table
 
 _STARS: dict[tuple[str, str], dict[str, DataFrame]] = {}
@@ -30,7 +37,7 @@ def star_from_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _STARS:
-        _STARS[key] = build_star(read_raw(spark, data_dir))
+        _STARS[key] = S.build_star(read_raw(spark, data_dir))
     return _STARS[key]
 
 
@@ -199,3 +206,91 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in COUNTED_TABLES)
+
+
+# Validation of the raw table, the built star and the star snapshot.
+def raw_conversion_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.conversion_errors(read_raw(spark, data_dir))
+
+
+def raw_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.exact_duplicates(read_raw(spark, data_dir))
+
+
+def fact_unresolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.unresolved_keys(star_from_raw(spark, data_dir)["fact_sales"])
+
+
+def unreachable_dim_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.unreachable_members(star_from_raw(spark, data_dir))
+
+
+def dedup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.dedup_conflicts(read_raw(spark, data_dir))
+
+
+def customer_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.customer_namesakes(read_table(spark, data_dir, "star_customer"))
+
+
+def mart_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.revenue_reconciliation(marts_from_star(spark, data_dir), M.REVENUE_COLUMN)
+
+
+def star_orphan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.orphan_ids(read_star(spark, data_dir))
+
+
+def new_store(spark: SparkSession, job: str) -> TableStore:
+    """A fresh target database for one run of ``job``, under the checkpoint folder."""
+    database = f"{job}_{uuid.uuid4().hex[:12]}"
+    return TableStore(spark, database, scratch_path(spark, database))
+
+
+def quarantine_bad_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean raw rows and quarantined rows as two tables; return the quarantine."""
+    store = new_store(spark, "quarantine")
+    clean, bad = C.split_bad_rows(read_raw(spark, data_dir))
+    store.write("mock_data", clean)
+    return store.write("mock_data_quarantine", bad)
+
+
+# Jobs that write tables into a fresh target database and report counts.
+def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.build_star_job(read_raw(spark, data_dir), new_store(spark, "star"))
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.build_marts_job(read_star(spark, data_dir), new_store(spark, "marts"))
+
+
+def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.run_etl(read_raw(spark, data_dir), new_store(spark, "etl"))
+
+
+def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables present in the target database after a full run over the raw table."""
+    store = new_store(spark, "etl")
+    etl.run_etl(read_raw(spark, data_dir), store)
+    return store.tables()
+
+
+def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.run_reports(marts_from_star(spark, data_dir), new_store(spark, "reports"))
+
+
+# Reference SQL of the end-to-end and mart checks.
+MART_REVENUE_RECONCILIATION_SQL = C.revenue_reconciliation_sql(M.MART_SQL, M.REVENUE_COLUMN)
+RAW_TOP_PRODUCTS_SQL = (
+    f"WITH dim_product AS ({D.DIM_PRODUCT_SQL}), fact AS (SELECT f.product_id, "
+    f"{int_sql('r.sale_quantity')} AS sale_quantity FROM mock_data r LEFT JOIN dim_product f "
+    f"ON r.product_name = f.product_name AND r.product_category = f.product_category) "
+    "SELECT p.product_name, p.product_category, CAST(SUM(s.sale_quantity) AS BIGINT) "
+    "AS total_quantity_sold FROM fact s LEFT JOIN dim_product p ON s.product_id = p.product_id "
+    "GROUP BY 1, 2 ORDER BY total_quantity_sold DESC NULLS LAST, product_name ASC NULLS LAST, "
+    "product_category ASC NULLS LAST LIMIT 10")
+RAW_MONTHLY_TREND_SQL = (
+    f"SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, "
+    f"SUM(p) AS total_sales, COUNT(*) AS num_orders FROM (SELECT {date_sql('sale_date')} AS d, "
+    f"{double_sql('sale_total_price')} AS p FROM mock_data) GROUP BY 1, 2 "
+    "ORDER BY year ASC NULLS LAST, month ASC NULLS LAST")
