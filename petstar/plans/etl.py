@@ -18,6 +18,7 @@ from petstar.operators.marts import build_marts
 from petstar.operators.star import build_dims
 from petstar.schema import MART_TABLES, STAR_TABLES
 from petstar.sources.catalog import TableStore, row_counts
+from petstar.sources.csv_files import load_csv_folder
 
 # Star tables as the mart stage reads them.
 _MART_INPUT = {
@@ -68,3 +69,14 @@ def run_reports(marts: dict[str, DataFrame], store: TableStore) -> DataFrame:
     for name, (mart_name, report) in R.REPORTS.items():
         written[name] = store.write(name, report(marts[mart_name]))
     return row_counts(written, name_col="report_name")
+
+
+def csv_to_marts(spark, csv_root: str, store: TableStore) -> DataFrame:
+    """Stage 0 loads the CSV files under ``csv_root`` into ``mock_data``; then both stages.
+
+    Returns the row counts of ``mock_data``, the 7 star tables and the 6 marts.
+    """
+    load = load_csv_folder(spark, csv_root)
+    raw = store.write("mock_data", load.rows)
+    load.rejected.unpersist()
+    return row_counts({"mock_data": raw}).unionAll(run_etl(raw, store))

@@ -24,6 +24,7 @@ from petstar.plans import etl
 from petstar.schema import PRODUCT
 from petstar.session import scratch_path
 from petstar.sources.catalog import TableStore
+from petstar.sources.csv_files import header_check
 from petstar.sources.tables import read_raw, read_star, read_table
 
 _STARS: dict[tuple[str, str], dict[str, DataFrame]] = {}
@@ -294,3 +295,8 @@ RAW_MONTHLY_TREND_SQL = (
     f"SUM(p) AS total_sales, COUNT(*) AS num_orders FROM (SELECT {date_sql('sale_date')} AS d, "
     f"{double_sql('sale_total_price')} AS p FROM mock_data) GROUP BY 1, 2 "
     "ORDER BY year ASC NULLS LAST, month ASC NULLS LAST")
+
+
+def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file of ``raw_files``: does it start with the expected header?"""
+    return header_check(read_table(spark, data_dir, "raw_files"))
