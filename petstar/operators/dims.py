@@ -80,7 +80,11 @@ def build_keyed_dim(raw: DataFrame, spec: DimSpec) -> DataFrame:
 def build_date_dim(raw: DataFrame) -> DataFrame:
     """One row per distinct parsed sale date (one null row if any date fails)."""
     dates = raw.select(to_sale_date("sale_date").alias("full_date")).distinct()
-    numbered = with_dense_ids(dates, ["full_date"], "date_id")
+    return build_date_dim_rows(with_dense_ids(dates, ["full_date"], "date_id"))
+
+
+def build_date_dim_rows(numbered: DataFrame) -> DataFrame:
+    """Date dimension rows from numbered dates (``full_date``, ``date_id``)."""
     d = F.col("full_date")
     return numbered.select(
         d, "date_id",

@@ -80,3 +80,51 @@ def csv_to_marts(spark, csv_root: str, store: TableStore) -> DataFrame:
     raw = store.write("mock_data", load.rows)
     load.rejected.unpersist()
     return row_counts({"mock_data": raw}).unionAll(run_etl(raw, store))
+
+
+# Reference SQL of the jobs' row-count reports, over the raw table ``mock_data``
+# and the star snapshot tables ``star_*``, built from each table's own SQL.
+def _counts_sql(tables: dict[str, str], name_col: str = "table_name") -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS {name_col}, COUNT(*) AS row_count FROM ({sql})"
+        for name, sql in tables.items())
+
+
+def _star_sql() -> dict[str, str]:
+    from petstar.operators import dims as D
+    from petstar.operators.fact import FACT_SALES_SQL
+
+    return {"dim_customer": D.DIM_CUSTOMER_SQL, "dim_seller": D.DIM_SELLER_SQL,
+            "dim_product": D.DIM_PRODUCT_SQL, "dim_store": D.DIM_STORE_SQL,
+            "dim_supplier": D.DIM_SUPPLIER_SQL, "dim_date": D.DIM_DATE_SQL,
+            "fact_sales": FACT_SALES_SQL}
+
+
+def _marts_over_raw_sql() -> dict[str, str]:
+    """Each mart's SQL with the star snapshot replaced by the star built from ``mock_data``."""
+    from petstar.operators.marts import MART_SQL
+
+    star = _star_sql()
+    ctes = ", ".join(f"{snap} AS ({star[built]})" for snap, built in (
+        ("star_customer", "dim_customer"), ("star_product", "dim_product"),
+        ("star_store", "dim_store"), ("star_supplier", "dim_supplier"),
+        ("star_date", "dim_date"), ("star_sales", "fact_sales")))
+    return {name: f"WITH {ctes} {sql}" for name, sql in MART_SQL.items()}
+
+
+def _report_sql() -> dict[str, str]:
+    return {name: R.report_sql(name) for name in R.REPORTS}
+
+
+def _mart_sql() -> dict[str, str]:
+    from petstar.operators.marts import MART_SQL
+
+    return MART_SQL
+
+
+BUILD_STAR_COUNTS_SQL = _counts_sql({"mock_data": "SELECT * FROM mock_data", **_star_sql()})
+BUILD_MARTS_COUNTS_SQL = _counts_sql(_mart_sql())
+RUN_ETL_COUNTS_SQL = _counts_sql({**_star_sql(), **_marts_over_raw_sql()})
+LIST_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name" for t in (*STAR_TABLES, *MART_TABLES))
+RUN_REPORTS_COUNTS_SQL = _counts_sql(_report_sql(), name_col="report_name")

@@ -20,6 +20,7 @@ from petstar.operators import reports as R
 from petstar.functions.sql_text import date_sql, double_sql, int_sql
 from petstar.operators.fact import build_fact
 from petstar.operators import star as S
+from petstar.operators import upsert as U
 from petstar.plans import etl
 from petstar.schema import PRODUCT
 from petstar.session import scratch_path
@@ -276,6 +277,20 @@ def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.tables()
 
 
+def star_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the raw table, as a new batch, into the star snapshot; write the merged star.
+
+    Existing members keep their ids, new natural keys get ids above the
+    existing ones, and the batch's sales are appended. Returns rows before,
+    added and after for each star table.
+    """
+    store = new_store(spark, "upsert")
+    star = read_star(spark, data_dir)
+    merged = U.upsert_batch(star, read_raw(spark, data_dir))
+    written = {t: store.write(f"star_{t}", merged[t]) for t in U.UPSERT_TABLES}
+    return U.upsert_summary(star, written)
+
+
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.run_reports(marts_from_star(spark, data_dir), new_store(spark, "reports"))
 
