@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame
 
 from petstar.operators.dims import build_date_dim, build_keyed_dim
 from petstar.operators.fact import build_fact
+from petstar.plans.concurrent import run_together
 from petstar.schema import KEYED_DIMS
 
 
 def build_dims(raw: DataFrame) -> dict[str, DataFrame]:
-    """The six dimensions by table name; ids are frozen by a checkpoint."""
-    dims = {spec.name: build_keyed_dim(raw, spec) for spec in KEYED_DIMS}
-    dims["dim_date"] = build_date_dim(raw)
-    return dims
+    """The six dimensions by table name; ids are frozen by a checkpoint.
+
+    The six builds are independent jobs and are submitted together.
+    """
+    tasks = {spec.name: (lambda spec=spec: build_keyed_dim(raw, spec)) for spec in KEYED_DIMS}
+    tasks["dim_date"] = lambda: build_date_dim(raw)
+    return run_together(tasks)
 
 
 def build_star(raw: DataFrame) -> dict[str, DataFrame]:

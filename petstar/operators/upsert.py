@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from petstar.functions.convert import to_sale_date
 from petstar.operators.dims import build_date_dim_rows, dedup_on_key, with_dense_ids
 from petstar.operators.fact import build_fact
+from petstar.plans.concurrent import run_together
 from petstar.schema import DATE_DIM_COLUMNS, KEYED_DIMS, DimSpec
 
 
@@ -66,18 +67,20 @@ def upsert_batch(star: dict[str, DataFrame], batch: DataFrame) -> dict[str, Data
     result has the merged tables under the same keys and the added rows under
     ``new_<key>``.
     """
+    olds = {spec.short: star[spec.short].select(*spec.columns, spec.id_col) for spec in KEYED_DIMS}
+    old_dates = star["date"].select(*DATE_DIM_COLUMNS)
+    tasks = {spec.short: (lambda spec=spec: new_keyed_members(olds[spec.short], batch, spec))
+             for spec in KEYED_DIMS}
+    tasks["date"] = lambda: new_dates(old_dates, batch)
+    added = run_together(tasks)
     out: dict[str, DataFrame] = {}
     lookups: dict[str, DataFrame] = {}
     for spec in KEYED_DIMS:
-        old = star[spec.short].select(*spec.columns, spec.id_col)
-        added = new_keyed_members(old, batch, spec)
-        merged = old.unionByName(added)
-        out[spec.short], out[f"new_{spec.short}"] = merged, added
+        merged = olds[spec.short].unionByName(added[spec.short])
+        out[spec.short], out[f"new_{spec.short}"] = merged, added[spec.short]
         lookups[spec.name] = _one_id_per_key(merged, spec.keys, spec.id_col)
-    old_dates = star["date"].select(*DATE_DIM_COLUMNS)
-    added_dates = new_dates(old_dates, batch)
-    out["date"] = old_dates.unionByName(added_dates)
-    out["new_date"] = added_dates
+    out["date"] = old_dates.unionByName(added["date"])
+    out["new_date"] = added["date"]
     lookups["dim_date"] = _one_id_per_key(out["date"], ["full_date"], "date_id")
     new_sales = build_fact(batch, lookups)
     out["new_sales"] = new_sales

@@ -16,6 +16,7 @@ from petstar.operators import reports as R
 from petstar.operators.fact import build_fact
 from petstar.operators.marts import build_marts
 from petstar.operators.star import build_dims
+from petstar.plans.concurrent import run_together
 from petstar.schema import MART_TABLES, STAR_TABLES
 from petstar.sources.catalog import TableStore, row_counts
 from petstar.sources.csv_files import load_csv_folder
@@ -27,9 +28,15 @@ _MART_INPUT = {
 }
 
 
+def write_all(store: TableStore, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write every table (independent jobs, submitted together); the written tables by name."""
+    return run_together({name: (lambda name=name, df=df: store.write(name, df))
+                         for name, df in tables.items()})
+
+
 def write_star(raw: DataFrame, store: TableStore) -> dict[str, DataFrame]:
     """Write the six dimensions, then the fact built against the written dimensions."""
-    written = {name: store.write(name, df) for name, df in build_dims(raw).items()}
+    written = write_all(store, build_dims(raw))
     written["fact_sales"] = store.write("fact_sales", build_fact(raw, written))
     return written
 
@@ -42,7 +49,7 @@ def build_star_job(raw: DataFrame, store: TableStore) -> DataFrame:
 
 def write_marts(star: dict[str, DataFrame], store: TableStore) -> dict[str, DataFrame]:
     """Write the six marts built from star tables keyed sales, customer, product, ..."""
-    return {name: store.write(name, df) for name, df in build_marts(star).items()}
+    return write_all(store, build_marts(star))
 
 
 def build_marts_job(star: dict[str, DataFrame], store: TableStore) -> DataFrame:
@@ -64,11 +71,14 @@ def run_etl(raw: DataFrame, store: TableStore) -> DataFrame:
 
 
 def run_reports(marts: dict[str, DataFrame], store: TableStore) -> DataFrame:
-    """Run the nineteen reports over ``marts`` and write each as its own table."""
-    written = {}
-    for name, (mart_name, report) in R.REPORTS.items():
-        written[name] = store.write(name, report(marts[mart_name]))
-    return row_counts(written, name_col="report_name")
+    """Write the six marts, then run the nineteen reports over the written marts.
+
+    Each report result is written as its own table.
+    """
+    saved = write_all(store, marts)
+    written = write_all(store, {name: report(saved[mart_name])
+                                for name, (mart_name, report) in R.REPORTS.items()})
+    return row_counts({name: written[name] for name in R.REPORTS}, name_col="report_name")
 
 
 def csv_to_marts(spark, csv_root: str, store: TableStore) -> DataFrame:

@@ -287,8 +287,8 @@ def star_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "upsert")
     star = read_star(spark, data_dir)
     merged = U.upsert_batch(star, read_raw(spark, data_dir))
-    written = {t: store.write(f"star_{t}", merged[t]) for t in U.UPSERT_TABLES}
-    return U.upsert_summary(star, written)
+    written = etl.write_all(store, {f"star_{t}": merged[t] for t in U.UPSERT_TABLES})
+    return U.upsert_summary(star, {t: written[f"star_{t}"] for t in U.UPSERT_TABLES})
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
