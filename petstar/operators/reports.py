@@ -132,12 +132,19 @@ def worst_rated(mart: DataFrame) -> DataFrame:
 
 
 def rating_sales_corr(mart: DataFrame) -> DataFrame:
-    """Pearson correlation over mart rows with both values; null for < 2 rows or no variance."""
+    """Pearson correlation over mart rows with both values; null for < 2 rows or no variance.
+
+    Stated as covariance over the root of the variance product with a
+    null-on-zero division, because ``corr`` raises on a zero variance when ANSI
+    mode is on.
+    """
     pairs = mart.where(F.col("avg_rating").isNotNull()
                        & F.col("total_quantity_sold").isNotNull())
-    r = F.corr(F.col("avg_rating"), F.col("total_quantity_sold").cast("double"))
+    x, y = F.col("avg_rating"), F.col("total_quantity_sold").cast("double")
+    r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
     clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-    return pairs.agg(F.when(~F.isnan(r), clipped).alias("rating_vs_sales_corr"))
+    # greatest/least skip nulls, so a null correlation must be kept null explicitly.
+    return pairs.agg(F.when(r.isNotNull() & ~F.isnan(r), clipped).alias("rating_vs_sales_corr"))
 
 
 def most_reviewed(mart: DataFrame) -> DataFrame:
