@@ -3,22 +3,37 @@
 Every sales row survives (left join); an id that is null or not found gives
 nulls for that dimension's columns. Spark broadcasts a dimension only when its
 measured size is under the broadcast threshold; otherwise both sides shuffle on
-the id and adaptive execution splits hot ids.
+the id and adaptive execution splits hot ids, while sales with a null id are
+spread over many reducers instead of the one that null hashes to.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from petstar.operators.fact import dim_spread, null_spread
+
 _SALES = ("customer_id", "seller_id", "product_id", "store_id", "supplier_id", "date_id",
           "sale_quantity", "sale_total_price")
 
 
+def _lookup(sales: DataFrame, dim: DataFrame, id_col: str) -> DataFrame:
+    """Left join of ``sales`` to ``dim`` on ``id_col``; sales with a null id are spread.
+
+    The dimension's columns come out with their own names, its id as ``_dim_id``.
+    """
+    side = dim.withColumnRenamed(id_col, "_dim_id").withColumn("_dim_spread",
+                                                               dim_spread("_dim_id"))
+    rows = sales.withColumn("_spread", null_spread([id_col], sales.columns))
+    cond = [rows[id_col] == side["_dim_id"], rows["_spread"] == side["_dim_spread"]]
+    return rows.join(side, cond, "left").drop("_spread", "_dim_spread", "_dim_id")
+
+
 def _enrich(sales: DataFrame, dim: DataFrame, id_col: str) -> DataFrame:
     """``id_col``, the other sales columns, then the dimension columns without the id."""
     rest = [c for c in sales.columns if c != id_col]
     dim_cols = [c for c in dim.columns if c != id_col]
-    return sales.join(dim, id_col, "left").select(id_col, *rest, *dim_cols)
+    return _lookup(sales, dim, id_col).select(id_col, *rest, *dim_cols)
 
 
 def sales_with_product(sales: DataFrame, product: DataFrame) -> DataFrame:
@@ -42,8 +57,8 @@ def sales_with_supplier(sales: DataFrame, supplier: DataFrame, product: DataFram
     rest = [c for c in sales.columns if c not in ("product_id", "supplier_id")]
     sup_cols = [c for c in supplier.columns if c != "supplier_id"]
     prod_cols = [c for c in product.columns if c != "product_id"]
-    return (sales.join(supplier, "supplier_id", "left")
-            .join(product, "product_id", "left")
+    with_supplier = _lookup(sales, supplier, "supplier_id")
+    return (_lookup(with_supplier, product, "product_id")
             .select("product_id", "supplier_id", *rest, *sup_cols, *prod_cols))
 
 
