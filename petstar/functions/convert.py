@@ -19,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing white space stripped before numbers are read.
-_TRIM = r"^\s+|\s+$"
+# White space stripped from both ends before numbers are read: space, tab, line feed,
+# vertical tab, form feed, carriage return (the \s class of Java regular expressions).
+_WHITE_SPACE = " \t\n\u000b\f\r"
 _INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
 _DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
@@ -31,13 +32,13 @@ def _col(c: str | Column) -> Column:
 
 
 def trimmed(c: str | Column) -> Column:
-    return F.regexp_replace(_col(c), _TRIM, "")
+    return F.trim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def to_int(c: str | Column) -> Column:
     """Whole-number text to int, truncating a fraction; null when it does not fit."""
     t = trimmed(c)
-    whole = F.regexp_extract(t, _INT_TEXT, 1)
+    whole = F.substring_index(t, ".", 1)
     return F.when(t.rlike(_INT_TEXT), whole.try_cast("int"))
 
 

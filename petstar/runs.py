@@ -253,8 +253,8 @@ def quarantine_bad_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clean raw rows and quarantined rows as two tables; return the quarantine."""
     store = new_store(spark, "quarantine")
     clean, bad = C.split_bad_rows(read_raw(spark, data_dir))
-    store.write("mock_data", clean)
-    return store.write("mock_data_quarantine", bad)
+    written = etl.write_all(store, {"mock_data": clean, "mock_data_quarantine": bad})
+    return written["mock_data_quarantine"]
 
 
 # Jobs that write tables into a fresh target database and report counts.
