@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from petstar.functions.convert import converters
 from petstar.functions.sql_text import typed_sql
+from petstar.functions.totals import stable_sum, sum_sql
 from petstar.operators.dims import typed
 from petstar.schema import CONVERTED_COLUMNS, KEYED_DIMS, RAW_COLUMNS, DimSpec
 
@@ -113,7 +114,7 @@ def customer_namesakes(customer: DataFrame) -> DataFrame:
 
 def revenue_reconciliation(marts: dict[str, DataFrame], revenue_column: dict[str, str]) -> DataFrame:
     """Sum of the revenue column of each mart."""
-    parts = [df.agg(F.sum(revenue_column[name]).alias("revenue_total"))
+    parts = [df.agg(stable_sum(revenue_column[name]).alias("revenue_total"))
              .select(F.lit(name).alias("mart_name"), "revenue_total")
              for name, df in marts.items()]
     return reduce(DataFrame.unionAll, parts)
@@ -223,5 +224,5 @@ UNREACHABLE_DIM_MEMBERS_SQL = " UNION ALL ".join(
 def revenue_reconciliation_sql(mart_sql: dict[str, str], revenue_column: dict[str, str]) -> str:
     """Reference SQL: the revenue total of each mart given by its own SQL."""
     return " UNION ALL ".join(
-        f"SELECT '{name}' AS mart_name, SUM({revenue_column[name]}) AS revenue_total "
+        f"SELECT '{name}' AS mart_name, {sum_sql(revenue_column[name])} AS revenue_total "
         f"FROM ({sql})" for name, sql in mart_sql.items())

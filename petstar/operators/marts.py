@@ -18,11 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from petstar.functions.totals import avg_sql, mean_of, stable_sum, sum_sql
+
 
 def _mean(weighted_sum: Column, weight: Column) -> Column:
-    """Weighted mean over groups; null when no row had a value."""
-    w = F.sum(weight)
-    return F.when(w > 0, F.sum(weighted_sum) / w)
+    """Weighted mean over groups (rounded total over weight); null when no row had a value."""
+    return mean_of(F.sum(weighted_sum), F.sum(weight))
 
 
 def _weighted_mean(value: Column, n: Column) -> Column:
@@ -48,7 +49,7 @@ def _product_measures(sales: DataFrame, product: DataFrame) -> DataFrame:
     return (per.join(p, "product_id", "left")
             .groupBy("product_name", "product_category")
             .agg(F.sum("_qty").alias("total_quantity_sold"),
-                 F.sum("_rev").alias("total_revenue"),
+                 stable_sum("_rev").alias("total_revenue"),
                  _weighted_mean(rating, n).alias("avg_rating"),
                  F.sum(F.col("product_reviews").cast("bigint") * n).alias("total_reviews")))
 
@@ -81,7 +82,7 @@ def mart_customer_sales(sales: DataFrame, customer: DataFrame) -> DataFrame:
     # The name is built after the join: a sale without a customer gets ''.
     return (per.join(c, "customer_id", "left")
             .groupBy(customer_name().alias("customer_name"), "customer_country")
-            .agg(F.sum("_rev").alias("total_spent"),
+            .agg(stable_sum("_rev").alias("total_spent"),
                  F.sum("_n").alias("num_purchases"),
                  _mean(F.col("_rev"), F.col("_n_price")).alias("avg_check")))
 
@@ -92,7 +93,7 @@ def mart_time_sales(sales: DataFrame, date: DataFrame) -> DataFrame:
     d = date.select("date_id", "year", "month")
     return (per.join(d, "date_id", "left")
             .groupBy("year", "month")
-            .agg(F.sum("_rev").alias("total_sales"),
+            .agg(stable_sum("_rev").alias("total_sales"),
                  F.sum("_n").alias("num_orders"),
                  _mean(F.col("_rev"), F.col("_n_price")).alias("avg_order_size")))
 
@@ -103,7 +104,7 @@ def mart_store_sales(sales: DataFrame, store: DataFrame) -> DataFrame:
     s = store.select("store_id", "store_name", "store_city", "store_country")
     return (per.join(s, "store_id", "left")
             .groupBy("store_name", "store_city", "store_country")
-            .agg(F.sum("_rev").alias("total_revenue"),
+            .agg(stable_sum("_rev").alias("total_revenue"),
                  F.sum("_n").alias("num_sales"),
                  _mean(F.col("_rev"), F.col("_n_price")).alias("avg_check")))
 
@@ -117,7 +118,7 @@ def mart_supplier_sales(sales: DataFrame, supplier: DataFrame, product: DataFram
     return (per.join(s, "supplier_id", "left")
             .join(p, "product_id", "left")
             .groupBy("supplier_name", "supplier_country")
-            .agg(F.sum("_rev").alias("total_revenue"),
+            .agg(stable_sum("_rev").alias("total_revenue"),
                  _weighted_mean(price, n).alias("avg_product_price"),
                  F.sum("_n").alias("num_products_sold")))
 
@@ -152,9 +153,9 @@ def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
 MART_PRODUCT_SALES_SQL = (
     "SELECT p.product_name, p.product_category, "
     "CAST(SUM(s.sale_quantity) AS BIGINT) AS total_quantity_sold, "
-    "SUM(s.sale_total_price) AS total_revenue, "
+    f"{sum_sql('s.sale_total_price')} AS total_revenue, "
     "CASE WHEN MIN(p.product_rating) = MAX(p.product_rating) THEN MIN(p.product_rating) "
-    "ELSE AVG(p.product_rating) END AS avg_rating, "
+    f"ELSE {avg_sql('p.product_rating')} END AS avg_rating, "
     "CAST(SUM(p.product_reviews) AS BIGINT) AS total_reviews "
     "FROM star_sales s LEFT JOIN star_product p ON s.product_id = p.product_id "
     "GROUP BY p.product_name, p.product_category")
@@ -163,22 +164,22 @@ MART_PRODUCT_QUALITY_SQL = (
     f"total_revenue FROM ({MART_PRODUCT_SALES_SQL})")
 MART_CUSTOMER_SALES_SQL = (
     "SELECT concat_ws(' ', c.customer_first_name, c.customer_last_name) AS customer_name, "
-    "c.customer_country, SUM(s.sale_total_price) AS total_spent, "
-    "COUNT(*) AS num_purchases, AVG(s.sale_total_price) AS avg_check "
+    f"c.customer_country, {sum_sql('s.sale_total_price')} AS total_spent, "
+    f"COUNT(*) AS num_purchases, {avg_sql('s.sale_total_price')} AS avg_check "
     "FROM star_sales s LEFT JOIN star_customer c ON s.customer_id = c.customer_id "
     "GROUP BY 1, 2")
 MART_TIME_SALES_SQL = (
-    "SELECT d.year, d.month, SUM(s.sale_total_price) AS total_sales, COUNT(*) AS num_orders, "
-    "AVG(s.sale_total_price) AS avg_order_size "
+    f"SELECT d.year, d.month, {sum_sql('s.sale_total_price')} AS total_sales, COUNT(*) AS num_orders, "
+    f"{avg_sql('s.sale_total_price')} AS avg_order_size "
     "FROM star_sales s LEFT JOIN star_date d ON s.date_id = d.date_id GROUP BY 1, 2")
 MART_STORE_SALES_SQL = (
-    "SELECT t.store_name, t.store_city, t.store_country, SUM(s.sale_total_price) AS total_revenue, "
-    "COUNT(*) AS num_sales, AVG(s.sale_total_price) AS avg_check "
+    f"SELECT t.store_name, t.store_city, t.store_country, {sum_sql('s.sale_total_price')} AS total_revenue, "
+    f"COUNT(*) AS num_sales, {avg_sql('s.sale_total_price')} AS avg_check "
     "FROM star_sales s LEFT JOIN star_store t ON s.store_id = t.store_id GROUP BY 1, 2, 3")
 MART_SUPPLIER_SALES_SQL = (
-    "SELECT u.supplier_name, u.supplier_country, SUM(s.sale_total_price) AS total_revenue, "
+    f"SELECT u.supplier_name, u.supplier_country, {sum_sql('s.sale_total_price')} AS total_revenue, "
     "CASE WHEN MIN(p.product_price) = MAX(p.product_price) THEN MIN(p.product_price) "
-    "ELSE AVG(p.product_price) END AS avg_product_price, COUNT(*) AS num_products_sold "
+    f"ELSE {avg_sql('p.product_price')} END AS avg_product_price, COUNT(*) AS num_products_sold "
     "FROM star_sales s LEFT JOIN star_supplier u ON s.supplier_id = u.supplier_id "
     "LEFT JOIN star_product p ON s.product_id = p.product_id GROUP BY 1, 2")
 

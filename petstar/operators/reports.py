@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from petstar.functions.totals import CORR_DECIMALS, stable_sum, sum_sql
+
 _PRODUCT_KEY = ("product_name", "product_category")
 _CUSTOMER_KEY = ("customer_name", "customer_country")
 _STORE_KEY = ("store_name", "store_city", "store_country")
@@ -38,7 +40,7 @@ def top_products(mart: DataFrame) -> DataFrame:
 
 
 def category_revenue(mart: DataFrame) -> DataFrame:
-    return (mart.groupBy("product_category").agg(F.sum("total_revenue").alias("revenue"))
+    return (mart.groupBy("product_category").agg(stable_sum("total_revenue").alias("revenue"))
             .orderBy(F.col("revenue").desc_nulls_last(), F.col("product_category").asc_nulls_last()))
 
 
@@ -56,7 +58,7 @@ def top_customers(mart: DataFrame) -> DataFrame:
 def customers_by_country(mart: DataFrame) -> DataFrame:
     return (mart.groupBy("customer_country")
             .agg(F.count(F.lit(1)).alias("num_customers"),
-                 F.sum("total_spent").alias("total_revenue"))
+                 stable_sum("total_spent").alias("total_revenue"))
             .orderBy(F.col("total_revenue").desc_nulls_last(),
                      F.col("customer_country").asc_nulls_last()))
 
@@ -74,7 +76,7 @@ def monthly_trend(mart: DataFrame) -> DataFrame:
 
 def yearly_trend(mart: DataFrame) -> DataFrame:
     return (mart.groupBy("year")
-            .agg(F.sum("total_sales").alias("year_revenue"),
+            .agg(stable_sum("total_sales").alias("year_revenue"),
                  F.sum("num_orders").alias("year_orders"))
             .orderBy(F.col("year").asc_nulls_last()))
 
@@ -91,7 +93,7 @@ def top_stores(mart: DataFrame) -> DataFrame:
 
 def sales_by_city(mart: DataFrame) -> DataFrame:
     return (mart.groupBy("store_country", "store_city")
-            .agg(F.sum("total_revenue").alias("revenue"), F.sum("num_sales").alias("sales"))
+            .agg(stable_sum("total_revenue").alias("revenue"), F.sum("num_sales").alias("sales"))
             .orderBy(F.col("revenue").desc_nulls_last(),
                      *_asc(("store_country", "store_city"))))
 
@@ -113,7 +115,7 @@ def supplier_avg_price(mart: DataFrame) -> DataFrame:
 
 def sales_by_supplier_country(mart: DataFrame) -> DataFrame:
     return (mart.groupBy("supplier_country")
-            .agg(F.sum("total_revenue").alias("revenue"),
+            .agg(stable_sum("total_revenue").alias("revenue"),
                  F.count(F.lit(1)).alias("num_suppliers"))
             .orderBy(F.col("revenue").desc_nulls_last(),
                      F.col("supplier_country").asc_nulls_last()))
@@ -142,7 +144,7 @@ def rating_sales_corr(mart: DataFrame) -> DataFrame:
                        & F.col("total_quantity_sold").isNotNull())
     x, y = F.col("avg_rating"), F.col("total_quantity_sold").cast("double")
     r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    clipped = F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)), CORR_DECIMALS)
     # greatest/least skip nulls, so a null correlation must be kept null explicitly.
     return pairs.agg(F.when(r.isNotNull() & ~F.isnan(r), clipped).alias("rating_vs_sales_corr"))
 
@@ -183,7 +185,7 @@ REPORT_SQL_OVER_MART = {
         "ORDER BY total_quantity_sold DESC NULLS LAST, product_name ASC NULLS LAST, "
         "product_category ASC NULLS LAST LIMIT 10",
     "r1_2_category_revenue":
-        "SELECT product_category, SUM(total_revenue) AS revenue FROM mart GROUP BY 1 "
+        f"SELECT product_category, {sum_sql('total_revenue')} AS revenue FROM mart GROUP BY 1 "
         "ORDER BY revenue DESC NULLS LAST, product_category ASC NULLS LAST",
     "r1_3_product_ratings":
         "SELECT product_name, product_category, avg_rating, total_reviews FROM mart "
@@ -194,7 +196,8 @@ REPORT_SQL_OVER_MART = {
         "ORDER BY total_spent DESC NULLS LAST, customer_name ASC NULLS LAST, "
         "customer_country ASC NULLS LAST LIMIT 10",
     "r2_2_customers_by_country":
-        "SELECT customer_country, COUNT(*) AS num_customers, SUM(total_spent) AS total_revenue "
+        "SELECT customer_country, COUNT(*) AS num_customers, "
+        f"{sum_sql('total_spent')} AS total_revenue "
         "FROM mart GROUP BY 1 ORDER BY total_revenue DESC NULLS LAST, "
         "customer_country ASC NULLS LAST",
     "r2_3_customer_avg_check":
@@ -205,7 +208,7 @@ REPORT_SQL_OVER_MART = {
         "SELECT year, month, total_sales, num_orders FROM mart "
         "ORDER BY year ASC NULLS LAST, month ASC NULLS LAST",
     "r3_2_yearly_trend":
-        "SELECT year, SUM(total_sales) AS year_revenue, CAST(SUM(num_orders) AS BIGINT) "
+        f"SELECT year, {sum_sql('total_sales')} AS year_revenue, CAST(SUM(num_orders) AS BIGINT) "
         "AS year_orders FROM mart GROUP BY 1 ORDER BY year ASC NULLS LAST",
     "r3_3_avg_order_size":
         "SELECT year, month, avg_order_size FROM mart "
@@ -215,7 +218,7 @@ REPORT_SQL_OVER_MART = {
         "ORDER BY total_revenue DESC NULLS LAST, store_name ASC NULLS LAST, "
         "store_city ASC NULLS LAST, store_country ASC NULLS LAST LIMIT 5",
     "r4_2_sales_by_city":
-        "SELECT store_country, store_city, SUM(total_revenue) AS revenue, "
+        f"SELECT store_country, store_city, {sum_sql('total_revenue')} AS revenue, "
         "CAST(SUM(num_sales) AS BIGINT) AS sales FROM mart GROUP BY 1, 2 "
         "ORDER BY revenue DESC NULLS LAST, store_country ASC NULLS LAST, "
         "store_city ASC NULLS LAST",
@@ -232,7 +235,7 @@ REPORT_SQL_OVER_MART = {
         "ORDER BY avg_product_price DESC NULLS LAST, supplier_name ASC NULLS LAST, "
         "supplier_country ASC NULLS LAST",
     "r5_3_sales_by_supplier_country":
-        "SELECT supplier_country, SUM(total_revenue) AS revenue, COUNT(*) AS num_suppliers "
+        f"SELECT supplier_country, {sum_sql('total_revenue')} AS revenue, COUNT(*) AS num_suppliers "
         "FROM mart GROUP BY 1 ORDER BY revenue DESC NULLS LAST, supplier_country ASC NULLS LAST",
     "r6_1_best_rated":
         "SELECT product_name, product_category, avg_rating, total_reviews FROM mart "
@@ -245,7 +248,8 @@ REPORT_SQL_OVER_MART = {
     "r6_3_rating_sales_corr":
         "SELECT CASE WHEN COUNT(*) >= 2 AND stddev_pop(avg_rating) > 0 "
         "AND stddev_pop(total_quantity_sold) > 0 "
-        "THEN greatest(-1.0, least(1.0, corr(avg_rating, total_quantity_sold))) END "
+        "THEN ROUND(greatest(-1.0, least(1.0, corr(avg_rating, total_quantity_sold))), "
+        f"{CORR_DECIMALS}) END "
         "AS rating_vs_sales_corr FROM mart "
         "WHERE avg_rating IS NOT NULL AND total_quantity_sold IS NOT NULL",
     "r6_4_most_reviewed":

@@ -18,6 +18,7 @@ from petstar.operators import enrich as E
 from petstar.operators import marts as M
 from petstar.operators import reports as R
 from petstar.functions.sql_text import date_sql, double_sql, int_sql
+from petstar.functions.totals import sum_sql
 from petstar.operators.fact import build_fact
 from petstar.operators import star as S
 from petstar.operators import upsert as U
@@ -307,7 +308,7 @@ RAW_TOP_PRODUCTS_SQL = (
     "product_category ASC NULLS LAST LIMIT 10")
 RAW_MONTHLY_TREND_SQL = (
     f"SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, "
-    f"SUM(p) AS total_sales, COUNT(*) AS num_orders FROM (SELECT {date_sql('sale_date')} AS d, "
+    f"{sum_sql('p')} AS total_sales, COUNT(*) AS num_orders FROM (SELECT {date_sql('sale_date')} AS d, "
     f"{double_sql('sale_total_price')} AS p FROM mock_data) GROUP BY 1, 2 "
     "ORDER BY year ASC NULLS LAST, month ASC NULLS LAST")
 
