@@ -3,30 +3,29 @@
 Every sales row survives (left join); an id that is null or not found gives
 nulls for that dimension's columns. Spark broadcasts a dimension only when its
 measured size is under the broadcast threshold; otherwise both sides shuffle on
-the id and adaptive execution splits hot ids, while sales with a null id are
-spread over many reducers instead of the one that null hashes to.
+the id. Sales with a null id and sales of a hot id are spread over many
+reducers instead of the one their id hashes to (see
+:mod:`petstar.operators.skew`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from petstar.operators.fact import dim_spread, null_spread
+from petstar.operators.skew import hot_keys, salted_lookup
 
 _SALES = ("customer_id", "seller_id", "product_id", "store_id", "supplier_id", "date_id",
           "sale_quantity", "sale_total_price")
 
 
 def _lookup(sales: DataFrame, dim: DataFrame, id_col: str) -> DataFrame:
-    """Left join of ``sales`` to ``dim`` on ``id_col``; sales with a null id are spread.
+    """Left join of ``sales`` to ``dim`` on ``id_col``; null and hot ids are spread.
 
     The dimension's columns come out with their own names, its id as ``_dim_id``.
     """
-    side = dim.withColumnRenamed(id_col, "_dim_id").withColumn("_dim_spread",
-                                                               dim_spread("_dim_id"))
-    rows = sales.withColumn("_spread", null_spread([id_col], sales.columns))
-    cond = [rows[id_col] == side["_dim_id"], rows["_spread"] == side["_dim_spread"]]
-    return rows.join(side, cond, "left").drop("_spread", "_dim_spread", "_dim_id")
+    side = dim.withColumnRenamed(id_col, "_dim_id")
+    hot = hot_keys(sales, {id_col: [id_col]})[id_col]
+    return salted_lookup(sales, [id_col], side, ["_dim_id"], hot).drop("_dim_id")
 
 
 def _enrich(sales: DataFrame, dim: DataFrame, id_col: str) -> DataFrame:

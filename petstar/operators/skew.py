@@ -1,0 +1,131 @@
+"""Left equi-joins of many sales rows to a lookup table, with hot and null keys spread out.
+
+A sort-merge join sends every row of one key to one reducer. Two kinds of key
+would make that reducer the whole job's tail:
+
+- keys with a null part, which can never match but all hash to one place;
+- hot keys: complete keys that hold a large share of the sales (a store or
+  product that sells a third of everything).
+
+Each lookup therefore joins on one more key, ``_spread``:
+
+- the sales side gets 0 for an ordinary key, 1..NULL_SPREAD for a key with a
+  null part, and 0..salts-1 for a hot key. The value is a hash of the row's own
+  values, so a retried task sends every row to the same place;
+- the lookup side gets 0, except that the row of a hot key is repeated once per
+  salt (0..salts-1), so every salted sale still finds it.
+
+A key is hot when it holds more than 1/BUCKETS of the sales and more than
+MIN_HOT_ROWS rows (a smaller group is no burden for one reducer). There are at
+most BUCKETS such keys per lookup, so the hot-key table has a proven size bound and
+is broadcast to both sides (no shuffle). A hot key gets salts in proportion to
+its share, so each (key, salt) pair carries about 1/BUCKETS of the sales at
+most, and the lookup side grows by at most 2 * BUCKETS rows.
+
+The sales are counted per key once for all lookups of a job: one grouping-sets
+aggregation with map-side partial counts, whose output is filtered to the hot
+keys and checkpointed (a few thousand rows at most).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from petstar.session import checkpoint_dir
+
+# Share denominator for hot keys: a key with more than 1/BUCKETS of the rows is salted.
+BUCKETS = 1024
+# Reducers the rows with a null key part are spread over.
+NULL_SPREAD = 1024
+# Rows a single reducer handles with ease: no key with fewer is salted.
+MIN_HOT_ROWS = 1_000_000
+
+
+def _grouping_id(all_cols: Sequence[str], keys: Sequence[str]) -> int:
+    """Spark's grouping_id() of the set ``keys``: bit 1 for each column not grouped by."""
+    gid = 0
+    for c in all_cols:
+        gid = (gid << 1) | (0 if c in keys else 1)
+    return gid
+
+
+def hot_keys(rows: DataFrame, key_sets: Mapping[str, Sequence[str]],
+             min_rows: int = MIN_HOT_ROWS) -> dict[str, DataFrame]:
+    """Per lookup name, the complete keys of ``rows`` that are hot, with their salt count.
+
+    A key is hot with more than ``max(min_rows, count / BUCKETS)`` rows. Each
+    result has the key columns and ``_salts`` (an int >= 2) and at most BUCKETS
+    rows. All sets are counted in one pass over ``rows``.
+    """
+    all_cols = sorted({k for keys in key_sets.values() for k in keys})
+    total = rows.count()
+    bucket = max(1, min_rows, -(-total // BUCKETS))
+    counted = (rows.select(*all_cols)
+               .groupingSets([list(keys) for keys in key_sets.values()], *all_cols)
+               .agg(F.count(F.lit(1)).alias("_rows"), F.grouping_id().alias("_gid"))
+               .where(F.col("_rows") > F.lit(bucket)))
+    checkpoint_dir(rows.sparkSession)
+    hot = counted.withColumn(
+        "_salts", F.ceil(F.col("_rows") / F.lit(bucket)).cast("int")).checkpoint(eager=True)
+    out = {}
+    for name, keys in key_sets.items():
+        complete = F.lit(True)
+        for k in keys:
+            complete = complete & F.col(k).isNotNull()
+        out[name] = (hot.where((F.col("_gid") == F.lit(_grouping_id(all_cols, keys))) & complete)
+                     .select(*keys, "_salts"))
+    return out
+
+
+def _incomplete(cols: Sequence[str]) -> Column:
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | F.col(c).isNull()
+    return cond
+
+
+def _flag_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame | None,
+              hot_cols: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """``df`` with ``_salts`` from the (broadcast) hot-key table, null for other keys.
+
+    ``df``'s ``keys`` are matched to the hot table's ``hot_cols``, renamed ``names``.
+    """
+    if hot is None:
+        return df.withColumn("_salts", F.lit(None).cast("int"))
+    side = F.broadcast(hot.select(*[F.col(k).alias(n) for k, n in zip(hot_cols, names)],
+                                  "_salts"))
+    cond = [df[c] == side[n] for c, n in zip(keys, names)]
+    return df.join(side, cond, "left").drop(*names)
+
+
+def salted_lookup(rows: DataFrame, row_keys: Sequence[str], lookup: DataFrame,
+                  lookup_keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    """``rows`` left-joined to ``lookup`` on ``row_keys == lookup_keys``.
+
+    ``hot`` is the hot-key table of ``row_keys`` (key columns named as in
+    ``row_keys``, and ``_salts``), or None if no key is hot. The result has the
+    columns of ``rows`` then those of ``lookup``; the lookup key columns are kept
+    so the caller can drop or keep them. Every row of ``rows`` appears once.
+    """
+    row_cols = list(rows.columns)
+    tag = [f"_hot_{i}" for i in range(len(row_keys))]
+    salted = _flag_hot(rows, row_keys, hot, row_keys, tag)
+    scatter = F.xxhash64(*row_cols)
+    salted = salted.withColumn(
+        "_spread",
+        F.when(_incomplete(row_keys), F.pmod(scatter, F.lit(NULL_SPREAD)) + F.lit(1))
+        .when(F.col("_salts").isNotNull(), F.pmod(scatter, F.col("_salts").cast("bigint")))
+        .otherwise(F.lit(0).cast("bigint"))).drop("_salts")
+    side = _flag_hot(lookup, lookup_keys, hot, row_keys, tag)
+    side = side.withColumn(
+        "_side_spread",
+        F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0).cast("bigint")))
+                  .otherwise(F.sequence(F.lit(0).cast("bigint"),
+                                        F.col("_salts").cast("bigint") - F.lit(1))))
+    ).drop("_salts")
+    cond = [salted[a] == side[b] for a, b in zip(row_keys, lookup_keys)]
+    cond.append(salted["_spread"] == side["_side_spread"])
+    return salted.join(side, cond, "left").drop("_spread", "_side_spread")

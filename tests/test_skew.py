@@ -1,0 +1,77 @@
+"""Salted lookups: the same rows as a plain left join, with hot and null keys spread."""
+
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from petstar.operators import skew
+from petstar.operators.fact import build_fact
+from petstar.operators.star import build_dims
+from tests.rows import raw_rows, sale
+
+
+def _sales(spark):
+    # Made-up sales: key "hot" holds about a third of the rows, some keys have a null
+    # part, some match nothing, and rows repeat.
+    rows = []
+    for i in range(3000):
+        if i % 3 == 0:
+            a, b = "hot", "x"
+        elif i % 17 == 0:
+            a, b = None, "x"
+        elif i % 19 == 0:
+            a, b = "cold", None
+        elif i % 23 == 0:
+            a, b = "missing", "x"
+        else:
+            a, b = f"k{i % 50}", "x"
+        rows.append((a, b, i % 7))
+    return spark.createDataFrame(rows, "a string, b string, v int")
+
+
+def _lookup(spark):
+    rows = [(f"k{i}", "x", i) for i in range(50)] + [("hot", "x", 100), ("cold", "y", 101)]
+    return spark.createDataFrame(rows, "la string, lb string, id int")
+
+
+def test_hot_key_is_found_with_salts(spark):
+    hot = skew.hot_keys(_sales(spark), {"ab": ["a", "b"], "a": ["a"]}, min_rows=100)
+    assert {(r.a, r.b): r._salts for r in hot["ab"].collect()} == {("hot", "x"): 10}
+    assert {r.a: r._salts for r in hot["a"].collect()} == {"hot": 10}
+
+
+def test_no_key_is_hot_below_the_floor(spark):
+    hot = skew.hot_keys(_sales(spark), {"ab": ["a", "b"]})
+    assert hot["ab"].count() == 0
+
+
+def test_salted_lookup_equals_plain_left_join(spark):
+    sales, lookup = _sales(spark), _lookup(spark)
+    hot = skew.hot_keys(sales, {"ab": ["a", "b"]}, min_rows=100)["ab"]
+    got = skew.salted_lookup(sales, ["a", "b"], lookup, ["la", "lb"], hot)
+    plain = sales.join(lookup, (sales.a == lookup.la) & (sales.b == lookup.lb), "left")
+    cols = ["a", "b", "v", "la", "lb", "id"]
+    assert got.columns == cols
+    assert Counter(got.select(cols).collect()) == Counter(plain.select(cols).collect())
+    assert got.where(F.col("a") == "hot").where(F.col("id") == 100).count() == 1000
+
+
+def test_salted_lookup_without_hot_keys(spark):
+    sales, lookup = _sales(spark), _lookup(spark)
+    got = skew.salted_lookup(sales, ["a", "b"], lookup, ["la", "lb"], None)
+    plain = sales.join(lookup, (sales.a == lookup.la) & (sales.b == lookup.lb), "left")
+    assert Counter(got.collect()) == Counter(plain.collect())
+    unmatched = sum(1 for i in range(3000) if i % 3 and not (i % 17 and i % 19 and i % 23))
+    assert got.where(F.col("id").isNull()).count() == unmatched
+
+
+def test_hot_customer_keeps_every_sale_in_the_fact(spark):
+    rows = [sale(total=f"{i}.00") for i in range(40)]
+    rows += [sale(customer=(f"C{i}", "Ray", f"c{i}@x.test"), total="1.00") for i in range(20)]
+    rows += [sale(customer=("C0", "Ray", None))]
+    raw = raw_rows(spark, rows)
+    fact = build_fact(raw, build_dims(raw))
+    assert fact.count() == 61
+    by_id = Counter(r.customer_id for r in fact.collect())
+    assert by_id[None] == 1
+    assert sorted(by_id[k] for k in by_id if k is not None) == [1] * 20 + [40]
