@@ -53,16 +53,20 @@ def _grouping_id(all_cols: Sequence[str], keys: Sequence[str]) -> int:
 
 
 def hot_keys(rows: DataFrame, key_sets: Mapping[str, Sequence[str]],
-             min_rows: int = MIN_HOT_ROWS) -> dict[str, DataFrame]:
+             min_rows: int = MIN_HOT_ROWS) -> dict[str, DataFrame | None]:
     """Per lookup name, the complete keys of ``rows`` that are hot, with their salt count.
 
     A key is hot with more than ``max(min_rows, count / BUCKETS)`` rows. Each
     result has the key columns and ``_salts`` (an int >= 2) and at most BUCKETS
-    rows. All sets are counted in one pass over ``rows``.
+    rows, or is None when ``rows`` is too small for any key to be hot. All sets
+    are counted in one pass over ``rows``.
     """
-    all_cols = sorted({k for keys in key_sets.values() for k in keys})
     total = rows.count()
     bucket = max(1, min_rows, -(-total // BUCKETS))
+    if total <= bucket:
+        # No key can hold more rows than the whole input: nothing to count.
+        return {name: None for name in key_sets}
+    all_cols = sorted({k for keys in key_sets.values() for k in keys})
     counted = (rows.select(*all_cols)
                .groupingSets([list(keys) for keys in key_sets.values()], *all_cols)
                .agg(F.count(F.lit(1)).alias("_rows"), F.grouping_id().alias("_gid"))

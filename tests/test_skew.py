@@ -41,7 +41,8 @@ def test_hot_key_is_found_with_salts(spark):
 
 
 def test_no_key_is_hot_below_the_floor(spark):
-    hot = skew.hot_keys(_sales(spark), {"ab": ["a", "b"]})
+    assert skew.hot_keys(_sales(spark), {"ab": ["a", "b"]}) == {"ab": None}
+    hot = skew.hot_keys(_sales(spark), {"ab": ["a", "b"]}, min_rows=1001)
     assert hot["ab"].count() == 0
 
 
