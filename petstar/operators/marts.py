@@ -109,6 +109,24 @@ def mart_store_sales(sales: DataFrame, store: DataFrame) -> DataFrame:
                  _mean(F.col("_rev"), F.col("_n_price")).alias("avg_check")))
 
 
+def mart_store_monthly(sales: DataFrame, store: DataFrame, date: DataFrame) -> DataFrame:
+    """Revenue, number of sales and average check per store (name, city, country) and month.
+
+    The drill-down below the store and time marts: the sales are first reduced
+    to one row per (store id, date id), a table bounded by stores x days, before
+    either dimension is joined.
+    """
+    per = _per_id(sales, "store_id", "date_id")
+    s = store.select("store_id", "store_name", "store_city", "store_country")
+    d = date.select("date_id", "year", "month")
+    return (per.join(s, "store_id", "left")
+            .join(d, "date_id", "left")
+            .groupBy("store_name", "store_city", "store_country", "year", "month")
+            .agg(stable_sum("_rev").alias("total_revenue"),
+                 F.sum("_n").alias("num_sales"),
+                 _mean(F.col("_rev"), F.col("_n_price")).alias("avg_check")))
+
+
 def mart_supplier_sales(sales: DataFrame, supplier: DataFrame, product: DataFrame) -> DataFrame:
     """Revenue, sales-weighted product price and sales per (supplier name, country)."""
     per = _per_id(sales, "supplier_id", "product_id")
@@ -176,6 +194,12 @@ MART_STORE_SALES_SQL = (
     f"SELECT t.store_name, t.store_city, t.store_country, {sum_sql('s.sale_total_price')} AS total_revenue, "
     f"COUNT(*) AS num_sales, {avg_sql('s.sale_total_price')} AS avg_check "
     "FROM star_sales s LEFT JOIN star_store t ON s.store_id = t.store_id GROUP BY 1, 2, 3")
+MART_STORE_MONTHLY_SQL = (
+    "SELECT t.store_name, t.store_city, t.store_country, d.year, d.month, "
+    f"{sum_sql('s.sale_total_price')} AS total_revenue, COUNT(*) AS num_sales, "
+    f"{avg_sql('s.sale_total_price')} AS avg_check "
+    "FROM star_sales s LEFT JOIN star_store t ON s.store_id = t.store_id "
+    "LEFT JOIN star_date d ON s.date_id = d.date_id GROUP BY 1, 2, 3, 4, 5")
 MART_SUPPLIER_SALES_SQL = (
     f"SELECT u.supplier_name, u.supplier_country, {sum_sql('s.sale_total_price')} AS total_revenue, "
     "CASE WHEN MIN(p.product_price) = MAX(p.product_price) THEN MIN(p.product_price) "

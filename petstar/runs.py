@@ -128,6 +128,11 @@ def mart_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.mart_store_sales(s["sales"], s["store"])
 
 
+def mart_store_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_star(spark, data_dir)
+    return M.mart_store_monthly(s["sales"], s["store"], s["date"])
+
+
 def mart_supplier_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_star(spark, data_dir)
     return M.mart_supplier_sales(s["sales"], s["supplier"], s["product"])
