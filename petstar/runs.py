@@ -17,6 +17,7 @@ from petstar.operators import dims as D
 from petstar.operators import enrich as E
 from petstar.operators import marts as M
 from petstar.operators import reports as R
+from petstar.operators import snapshot_diff as SD
 from petstar.functions.sql_text import date_sql, double_sql, int_sql
 from petstar.functions.totals import sum_sql
 from petstar.operators.fact import build_fact
@@ -128,6 +129,13 @@ def mart_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.mart_store_sales(s["sales"], s["store"])
 
 
+def star_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dimension, keys the star rebuilt from the raw table adds, drops, changes and keeps
+    relative to the star snapshot of the same folder."""
+    rebuilt = S.star_as_mart_input(star_from_raw(spark, data_dir))
+    return SD.star_snapshot_diff(read_star(spark, data_dir), rebuilt)
+
+
 def mart_store_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_star(spark, data_dir)
     return M.mart_store_monthly(s["sales"], s["store"], s["date"])
