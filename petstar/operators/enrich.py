@@ -18,13 +18,14 @@ _SALES = ("customer_id", "seller_id", "product_id", "store_id", "supplier_id", "
           "sale_quantity", "sale_total_price")
 
 
-def _lookup(sales: DataFrame, dim: DataFrame, id_col: str) -> DataFrame:
+def _lookup(sales: DataFrame, dim: DataFrame, id_col: str,
+            hot: DataFrame | None) -> DataFrame:
     """Left join of ``sales`` to ``dim`` on ``id_col``; null and hot ids are spread.
 
-    The dimension's columns come out with their own names, its id as ``_dim_id``.
+    ``hot`` is the hot-id table of ``id_col`` from :func:`hot_keys`. The
+    dimension's columns come out with their own names, its id as ``_dim_id``.
     """
     side = dim.withColumnRenamed(id_col, "_dim_id")
-    hot = hot_keys(sales, {id_col: [id_col]})[id_col]
     return salted_lookup(sales, [id_col], side, ["_dim_id"], hot).drop("_dim_id")
 
 
@@ -32,7 +33,8 @@ def _enrich(sales: DataFrame, dim: DataFrame, id_col: str) -> DataFrame:
     """``id_col``, the other sales columns, then the dimension columns without the id."""
     rest = [c for c in sales.columns if c != id_col]
     dim_cols = [c for c in dim.columns if c != id_col]
-    return _lookup(sales, dim, id_col).select(id_col, *rest, *dim_cols)
+    hot = hot_keys(sales, {id_col: [id_col]})[id_col]
+    return _lookup(sales, dim, id_col, hot).select(id_col, *rest, *dim_cols)
 
 
 def sales_with_product(sales: DataFrame, product: DataFrame) -> DataFrame:
@@ -56,8 +58,9 @@ def sales_with_supplier(sales: DataFrame, supplier: DataFrame, product: DataFram
     rest = [c for c in sales.columns if c not in ("product_id", "supplier_id")]
     sup_cols = [c for c in supplier.columns if c != "supplier_id"]
     prod_cols = [c for c in product.columns if c != "product_id"]
-    with_supplier = _lookup(sales, supplier, "supplier_id")
-    return (_lookup(with_supplier, product, "product_id")
+    hot = hot_keys(sales, {"supplier_id": ["supplier_id"], "product_id": ["product_id"]})
+    with_supplier = _lookup(sales, supplier, "supplier_id", hot["supplier_id"])
+    return (_lookup(with_supplier, product, "product_id", hot["product_id"])
             .select("product_id", "supplier_id", *rest, *sup_cols, *prod_cols))
 
 
