@@ -53,16 +53,18 @@ def _grouping_id(all_cols: Sequence[str], keys: Sequence[str]) -> int:
 
 
 def hot_keys(rows: DataFrame, key_sets: Mapping[str, Sequence[str]],
-             min_rows: int = MIN_HOT_ROWS) -> dict[str, DataFrame | None]:
+             min_rows: int | None = None) -> dict[str, DataFrame | None]:
     """Per lookup name, the complete keys of ``rows`` that are hot, with their salt count.
 
-    A key is hot with more than ``max(min_rows, count / BUCKETS)`` rows. Each
+    A key is hot with more than ``max(min_rows, count / BUCKETS)`` rows
+    (``min_rows`` defaults to MIN_HOT_ROWS). Each
     result has the key columns and ``_salts`` (an int >= 2) and at most BUCKETS
     rows, or is None when ``rows`` is too small for any key to be hot. All sets
     are counted in one pass over ``rows``.
     """
+    floor = MIN_HOT_ROWS if min_rows is None else min_rows
     total = rows.count()
-    bucket = max(1, min_rows, -(-total // BUCKETS))
+    bucket = max(1, floor, -(-total // BUCKETS))
     if total <= bucket:
         # No key can hold more rows than the whole input: nothing to count.
         return {name: None for name in key_sets}

@@ -1,13 +1,17 @@
 """Salted lookups: the same rows as a plain left join, with hot and null keys spread."""
 
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from petstar.operators import skew
-from petstar.operators.fact import build_fact
+from petstar.operators import enrich, skew
+from petstar.operators.fact import FACT_SALES_SQL, build_fact
 from petstar.operators.star import build_dims
+from petstar.sources.tables import read_raw, read_star
 from tests.rows import raw_rows, sale
+from tests.sqlcheck import compare
 
 
 def _sales(spark):
@@ -76,3 +80,17 @@ def test_hot_customer_keeps_every_sale_in_the_fact(spark):
     by_id = Counter(r.customer_id for r in fact.collect())
     assert by_id[None] == 1
     assert sorted(by_id[k] for k in by_id if k is not None) == [1] * 20 + [40]
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_salted_fact_and_enrichment_match_sql(spark, data_root, monkeypatch, size):
+    # With no row floor, every key with more than 1/1024 of the sales is salted.
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    data_dir = os.path.join(data_root, size)
+    raw = read_raw(spark, data_dir)
+    assert skew.hot_keys(raw, {"p": ["product_name", "product_category"]})["p"].count() > 0
+    fact = build_fact(raw, build_dims(raw))
+    assert not compare(fact, data_dir, FACT_SALES_SQL)
+    star = read_star(spark, data_dir)
+    assert not compare(enrich.sales_with_supplier(star["sales"], star["supplier"], star["product"]),
+                       data_dir, enrich.FACT_SUPPLIER_SQL)
