@@ -77,3 +77,17 @@ def test_concurrent_jobs_fail_fast():
     assert run_together({"a": lambda: 1, "b": lambda: 2}) == {"a": 1, "b": 2}
     with pytest.raises(ValueError):
         run_together({"a": lambda: 1, "b": boom})
+
+
+def test_store_report_reads_two_sales_columns_and_aggregates_before_the_join(spark, small_dir):
+    plan = runs.r4_2_sales_by_city(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    sales_scans = [line for line in plan.splitlines()
+                   if "FileScan" in line and "star_sales.parquet" in line]
+    assert sales_scans
+    for line in sales_scans:
+        read = line.split("FileScan parquet [", 1)[1].split("]", 1)[0]
+        assert sorted(c.split("#")[0] for c in read.split(",")) == ["sale_total_price", "store_id"]
+    # The sales are grouped by store id (a shuffle on that id alone) before the store join.
+    shuffle_keys = [line.split("hashpartitioning(", 1)[1].split(")", 1)[0].rsplit(",", 1)[0]
+                    for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert any(keys.startswith("store_id#") and "," not in keys for keys in shuffle_keys)
