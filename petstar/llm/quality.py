@@ -40,10 +40,6 @@ def _down(x: Column, bits: Column) -> Column:
     return F.call_function("shiftright", x, bits)
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
-
-
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, also where the optimizer moves or merges columns."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
@@ -57,7 +53,7 @@ def _repeat_words(words: Column) -> Column:
             F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), bits).bitwiseOR(i.cast("long")))
 
         def same(x: Column, y: Column) -> Column:
-            return F.coalesce(_down(x, bits) == _down(y, bits), F.lit(False))
+            return _down(x.bitwiseXOR(y), bits) == 0
 
         def places(found: Column) -> Column:
             repeated = F.filter(found, lambda x, i: same(x, F.get(found, i + 1)) | same(x, F.get(found, i - 1)))
@@ -69,9 +65,8 @@ def _repeat_words(words: Column) -> Column:
 
         return _let(_let(F.sort_array(windows), places), covered)
 
-    count = _let(words, lambda w: _let(F.length(F.bin(F.size(w).cast("long"))).cast("int"), lambda bits: F.when(
+    return _let(words, lambda w: _let(F.length(F.bin(F.size(w).cast("long"))).cast("int"), lambda bits: F.when(
         F.size(w) >= 3, by_bits(w, bits)).otherwise(F.lit(0).cast("long"))))
-    return count
 
 
 def count_text(docs: DataFrame) -> DataFrame:
@@ -85,11 +80,11 @@ def count_text(docs: DataFrame) -> DataFrame:
     text = _text()
     bare = F.btrim(text, F.lit(WHITE_SPACE))
     words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, _SPACES))
-    lines = F.filter(F.split(text, "\n"), lambda line: _without(line, WHITE_SPACE) != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     return docs.withColumn("_words", words).withColumns({
         "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(_without(text, WHITE_SPACE)).cast("long"),
-        "n_symbols": (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long"),
+        "word_chars": (F.length(text) - F.regexp_count(text, F.lit(_SPACES[:-1]))).cast("long"),
+        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"),
         "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": _repeat_words(F.col("_words")),
     }).drop("_words")
