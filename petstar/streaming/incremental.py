@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from petstar.schema import RAW_COLUMNS
-from petstar.sources.csv_files import drop_rejected, malformed_files, stream_records
+from petstar.sources.csv_files import MAX_FILE_AGE, drop_rejected, malformed_files, stream_records
 
 
 def _batch_writer(table_dir: str, rejected_dir: str, broadcast_limit: int):
@@ -36,14 +36,14 @@ def _batch_writer(table_dir: str, rejected_dir: str, broadcast_limit: int):
 def start_csv_loader(spark: SparkSession, source_dir: str, table_dir: str, rejected_dir: str,
                      checkpoint_dir: str, max_files_per_trigger: int = 100,
                      available_now: bool = True, broadcast_limit: int = 100_000,
-                     max_file_age: str = "3650d") -> StreamingQuery:
+                     max_file_age: str = MAX_FILE_AGE) -> StreamingQuery:
     """Start loading the CSV files of ``source_dir`` into the raw table at ``table_dir``.
 
     With ``available_now`` the query takes every file present and stops;
     otherwise it keeps watching the folder. Run it again with the same
     ``checkpoint_dir`` to continue where the last run stopped.
     """
-    records = stream_records(spark, source_dir, max_files_per_trigger)
+    records = stream_records(spark, source_dir, max_files_per_trigger, max_file_age)
     writer = (records.writeStream
               .foreachBatch(_batch_writer(table_dir, rejected_dir, broadcast_limit))
               .option("checkpointLocation", checkpoint_dir))

@@ -73,3 +73,15 @@ def test_running_marts_count_late_rows_in_their_month(spark, tmp_path):
     products = {(r.product_name, r.product_category): (r.total_quantity_sold, r.num_sales)
                 for r in running_marts.current_product_sales(spark, ptarget).collect()}
     assert products == {("Bone", "Toys"): (4, 4), ("Ball", "Toys"): (3, 1)}
+
+
+def test_files_with_an_old_date_are_loaded_too(spark, tmp_path):
+    src, table, rejected, ckpt = (str(tmp_path / n) for n in ("in", "raw", "rej", "ckpt"))
+    os.makedirs(src)
+    for name, age in (("new.csv", 0), ("late.csv", 10 * 86400), ("later.csv", 400 * 86400)):
+        _csv(src, name, [name])
+        then = os.stat(os.path.join(src, name)).st_mtime - age
+        os.utime(os.path.join(src, name), (then, then))
+        incremental.start_csv_loader(spark, src, table, rejected, ckpt).awaitTermination()
+    ids = sorted(r.id for r in incremental.loaded_rows(spark, table).collect())
+    assert ids == ["late.csv", "later.csv", "new.csv"]
