@@ -7,10 +7,9 @@ lazy DataFrame; the caller decides whether to show, count or write it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import zlib
 
-import uuid
+from pyspark.sql import DataFrame, SparkSession
 
 from petstar.operators import checks as C
 from petstar.operators import dims as D
@@ -24,25 +23,16 @@ from petstar.operators.fact import build_fact
 from petstar.operators import star as S
 from petstar.operators import upsert as U
 from petstar.plans import etl
-from petstar.schema import PRODUCT
-from petstar.session import scratch_path
-from petstar.sources.catalog import TableStore
+from petstar.schema import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER
+from petstar.session import checkpoint_dir
+from petstar.sources.catalog import TableStore, row_counts
 from petstar.sources.csv_files import header_check
 from petstar.sources.tables import read_raw, read_star, read_table
 
-_STARS: dict[tuple[str, str], dict[str, DataFrame]] = {}
-
 
 def star_from_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The star built from the raw table of ``data_dir``, built once per session and folder.
-
-    Dimensions are checkpointed while their ids are numbered, so the fact and
-    every later query see the same ids.
-    """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _STARS:
-        _STARS[key] = S.build_star(read_raw(spark, data_dir))
-    return _STARS[key]
+    """The star built from the raw table of ``data_dir`` as it is now."""
+    return S.build_star(read_raw(spark, data_dir))
 
 
 # Raw table to star.
@@ -51,27 +41,27 @@ def typed_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_raw(spark, data_dir)["dim_customer"]
+    return D.build_keyed_dim(read_raw(spark, data_dir), CUSTOMER)
 
 
 def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_raw(spark, data_dir)["dim_seller"]
+    return D.build_keyed_dim(read_raw(spark, data_dir), SELLER)
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_raw(spark, data_dir)["dim_product"]
+    return D.build_keyed_dim(read_raw(spark, data_dir), PRODUCT)
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_raw(spark, data_dir)["dim_store"]
+    return D.build_keyed_dim(read_raw(spark, data_dir), STORE)
 
 
 def dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_raw(spark, data_dir)["dim_supplier"]
+    return D.build_keyed_dim(read_raw(spark, data_dir), SUPPLIER)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_raw(spark, data_dir)["dim_date"]
+    return D.build_date_dim(read_raw(spark, data_dir))
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,12 +202,7 @@ COUNTED_TABLES = ("mock_data", "star_customer", "star_seller", "star_product", "
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the raw table and of each star snapshot table, repeats counted."""
-    parts = [read_table(spark, data_dir, t).select(F.lit(t).alias("table_name"))
-             for t in COUNTED_TABLES]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionAll(p)
-    return rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    return row_counts({t: read_table(spark, data_dir, t) for t in COUNTED_TABLES})
 
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
@@ -238,7 +223,7 @@ def fact_unresolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unreachable_dim_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.unreachable_members(star_from_raw(spark, data_dir))
+    return C.unreachable_members(S.build_dims(read_raw(spark, data_dir)))
 
 
 def dedup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,36 +242,39 @@ def star_orphan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.orphan_ids(read_star(spark, data_dir))
 
 
-def new_store(spark: SparkSession, job: str) -> TableStore:
-    """A fresh target database for one run of ``job``, under the checkpoint folder."""
-    database = f"{job}_{uuid.uuid4().hex[:12]}"
-    return TableStore(spark, database, scratch_path(spark, database))
+def target_store(spark: SparkSession, job: str, data_dir: str) -> TableStore:
+    """The lasting target database of ``job`` over one data folder, under the checkpoint folder.
+
+    Every run over that folder replaces the tables of the one before.
+    """
+    database = f"{job}_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+    return TableStore(spark, database, f"{checkpoint_dir(spark).rstrip('/')}/targets/{database}")
 
 
 def quarantine_bad_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clean raw rows and quarantined rows as two tables; return the quarantine."""
-    store = new_store(spark, "quarantine")
+    store = target_store(spark, "quarantine", data_dir)
     clean, bad = C.split_bad_rows(read_raw(spark, data_dir))
     written = etl.write_all(store, {"mock_data": clean, "mock_data_quarantine": bad})
     return written["mock_data_quarantine"]
 
 
-# Jobs that write tables into a fresh target database and report counts.
+# Jobs that write tables into a target database and report counts.
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    return etl.build_star_job(read_raw(spark, data_dir), new_store(spark, "star"))
+    return etl.build_star_job(read_raw(spark, data_dir), target_store(spark, "star", data_dir))
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return etl.build_marts_job(read_star(spark, data_dir), new_store(spark, "marts"))
+    return etl.build_marts_job(read_star(spark, data_dir), target_store(spark, "marts", data_dir))
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    return etl.run_etl(read_raw(spark, data_dir), new_store(spark, "etl"))
+    return etl.run_etl(read_raw(spark, data_dir), target_store(spark, "etl", data_dir))
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables present in the target database after a full run over the raw table."""
-    store = new_store(spark, "etl")
+    store = target_store(spark, "etl", data_dir)
     etl.run_etl(read_raw(spark, data_dir), store)
     return store.tables()
 
@@ -298,7 +286,7 @@ def star_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     existing ones, and the batch's sales are appended. Returns rows before,
     added and after for each star table.
     """
-    store = new_store(spark, "upsert")
+    store = target_store(spark, "upsert", data_dir)
     star = read_star(spark, data_dir)
     merged = U.upsert_batch(star, read_raw(spark, data_dir))
     written = etl.write_all(store, {f"star_{t}": merged[t] for t in U.UPSERT_TABLES})
@@ -306,7 +294,7 @@ def star_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return etl.run_reports(marts_from_star(spark, data_dir), new_store(spark, "reports"))
+    return etl.run_reports(marts_from_star(spark, data_dir), target_store(spark, "reports", data_dir))
 
 
 # Reference SQL of the end-to-end and mart checks.

@@ -1,13 +1,16 @@
 """A target database of written tables, kept in the Spark catalog.
 
 Jobs write their outputs as tables of one catalog database whose files live
-under a given location (a shared folder on a cluster). Writing a table replaces
-any earlier table of that name, so rerunning a job leaves one copy; listing the
-database shows what a run has written.
+under a given location (a shared folder on a cluster). Each write goes to a new
+folder, and the table is switched to it once it is complete. A job that was
+stopped at any point can therefore run again into the same database, also from
+a new catalog, and readers of the earlier version are not disturbed. Folders of
+earlier versions stay until the owner of the location removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +31,11 @@ class TableStore:
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Replace ``table`` with the rows of ``df`` and return the written table."""
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+        location = self.spark.catalog.getDatabase(self.database).locationUri
+        path = f"{location.rstrip('/')}/{table}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.catalog.createTable(self.name(table), path, "parquet")
         return self.read(table)
 
     def read(self, table: str) -> DataFrame:
