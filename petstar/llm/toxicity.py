@@ -23,6 +23,8 @@ MAX_TOXIC = 4_000
 MAX_UNLABELLED = 12_000
 #: A word must stand in so many confirmed toxic documents to count.
 MIN_DOCUMENTS = 3
+#: So many standard deviations must that number lie above what unlabelled text lets expect.
+MIN_DEVIATIONS = 2.5
 _FILTER_BITS = 20
 
 
@@ -58,7 +60,7 @@ def known_words(texts: pa.Array, vocabulary: np.ndarray, maybe: np.ndarray) -> t
 
 
 def fit_pu(row: np.ndarray, column: np.ndarray, toxic: np.ndarray, features: int, prior: float,
-           steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+           steps: int = 400, rate: float = 0.1, decay: float = 2e-5) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk with the logistic loss.
 
     ``row`` and ``column`` are the present features; ``toxic`` tells the confirmed examples from the
@@ -116,9 +118,11 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC,
     words, column = np.unique(np.concatenate([*hashes, np.empty(0, np.uint64)]), return_inverse=True)
     among_toxic = np.bincount(column[toxic[row]], minlength=len(words))
     among_all = np.bincount(column[~toxic[row]], minlength=len(words))
-    # Words as common elsewhere say nothing, and in long texts they would add up.
-    telling = (among_toxic >= MIN_DOCUMENTS) & (
-        among_toxic * max((~toxic).sum(), 1) > 2 * (among_all + 1) * max(toxic.sum(), 1))
+    # Words as common elsewhere say nothing, and in long texts they would add up. Rare words that a
+    # few toxic documents share by chance would condemn clean ones.
+    expected = (among_all + 1) / max((~toxic).sum(), 1) * toxic.sum()
+    telling = (among_toxic >= MIN_DOCUMENTS) & (among_toxic > 2 * expected) & (
+        among_toxic - expected > MIN_DEVIATIONS * np.sqrt(expected + 1))
     index = np.cumsum(telling) - 1
     use = telling[column]
     weights, bias = fit_pu(row[use], index[column[use]], toxic, int(telling.sum()), prior)
