@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from petstar.operators import checks as C
 from petstar.operators import dims as D
 from petstar.operators import enrich as E
+from petstar.operators import history as H
 from petstar.operators import marts as M
 from petstar.operators import reports as R
 from petstar.operators import snapshot_diff as SD
@@ -141,6 +142,21 @@ def mart_product_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.mart_product_quality(s["sales"], s["product"])
 
 
+# Sales over time.
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_star(spark, data_dir)
+    return H.customer_retention(s["sales"], s["date"])
+
+
+def seller_quarter_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_star(spark, data_dir)
+    return H.seller_quarter_sales(s["sales"], s["seller"], s["date"])
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.product_price_history(read_raw(spark, data_dir))
+
+
 # Reports over the marts of the star snapshot.
 def _report(name: str):
     mart_name, fn = R.REPORTS[name]
