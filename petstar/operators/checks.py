@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petstar.functions.convert import converters
+from petstar.functions.convert import converters, to_sale_date
 from petstar.functions.sql_text import typed_sql
 from petstar.functions.totals import stable_sum, sum_sql
 from petstar.operators.dims import typed
@@ -61,24 +61,33 @@ def exact_duplicates(raw: DataFrame) -> DataFrame:
              (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"))
 
 
-def unresolved_keys(fact: DataFrame) -> DataFrame:
-    """Per dimension, fact rows whose id is null."""
-    totals = fact.agg(*[F.count(F.when(F.col(_ID[d]).isNull(), 1)).alias(d)
-                        for d in DIMENSIONS])
-    rows = _rows([(d, [F.col(d)]) for d in DIMENSIONS], ["dimension", "null_id_rows"])
-    return totals.select(F.explode(rows).alias("r")).select("r.*")
-
-
 def _any_null(cols) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
-def unreachable_members(dims: dict[str, DataFrame]) -> DataFrame:
-    """Per dimension, members with a null natural-key part (date: the null-date row)."""
+def _unmatchable(dimension: str) -> Column:
+    """Whether a raw row has a null part in its key for ``dimension``, or no valid sale date."""
     keys = {spec.short: spec.keys for spec in KEYED_DIMS}
-    keys["date"] = ("full_date",)
-    parts = [dims[f"dim_{d}"].agg(F.count(F.when(_any_null(keys[d]), 1))
-                                  .alias("unreachable_rows"))
+    return to_sale_date("sale_date").isNull() if dimension == "date" else _any_null(keys[dimension])
+
+
+def unresolved_keys(raw: DataFrame) -> DataFrame:
+    """Per dimension, raw rows whose sale gets no id, counted in one pass.
+
+    Every complete key of a raw row is a member of the dimension built from the same rows, so
+    a sale lacks an id exactly where a key part is null.
+    """
+    totals = raw.agg(*[F.count(F.when(_unmatchable(d), 1)).alias(d) for d in DIMENSIONS])
+    rows = _rows([(d, [F.col(d)]) for d in DIMENSIONS], ["dimension", "null_id_rows"])
+    return totals.select(F.explode(rows).alias("r")).select("r.*")
+
+
+def unreachable_members(raw: DataFrame) -> DataFrame:
+    """Per dimension, members with a null natural-key part (date: the null-date row)."""
+    keys = {spec.short: [F.col(k) for k in spec.keys] for spec in KEYED_DIMS}
+    keys["date"] = [to_sale_date("sale_date").alias("full_date")]
+    parts = [raw.where(_unmatchable(d)).select(*keys[d]).distinct()
+             .agg(F.count(F.lit(1)).alias("unreachable_rows"))
              .select(F.lit(d).alias("dimension"), "unreachable_rows")
              for d in DIMENSIONS]
     return reduce(DataFrame.unionAll, parts)

@@ -235,11 +235,11 @@ def raw_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_unresolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.unresolved_keys(star_from_raw(spark, data_dir)["fact_sales"])
+    return C.unresolved_keys(read_raw(spark, data_dir))
 
 
 def unreachable_dim_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.unreachable_members(S.build_dims(read_raw(spark, data_dir)))
+    return C.unreachable_members(read_raw(spark, data_dir))
 
 
 def dedup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

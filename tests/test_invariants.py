@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petstar import runs
+from petstar.operators.checks import unresolved_keys
 from petstar.operators.marts import REVENUE_COLUMN, build_marts
 from petstar.operators.star import build_star, star_as_mart_input
 from petstar.plans.concurrent import run_together
@@ -91,3 +92,12 @@ def test_store_report_reads_two_sales_columns_and_aggregates_before_the_join(spa
     shuffle_keys = [line.split("hashpartitioning(", 1)[1].split(")", 1)[0].rsplit(",", 1)[0]
                     for line in plan.splitlines() if "hashpartitioning(" in line]
     assert any(keys.startswith("store_id#") and "," not in keys for keys in shuffle_keys)
+
+
+def test_unresolved_keys_are_the_null_ids_of_the_fact(spark, data_root):
+    raw = read_raw(spark, os.path.join(data_root, "sf0.001"))
+    raw = raw.withColumn("store_city", F.when(F.crc32("id") % 3 > 0, F.col("store_city")))
+    fact = build_star(raw)["fact_sales"]
+    found = {r.dimension: r.null_id_rows for r in unresolved_keys(raw).collect()}
+    assert found == {d: fact.where(F.col(f"{d}_id").isNull()).count() for d in found}
+    assert found["store"] > 0
