@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import pyarrow as pa
@@ -221,7 +222,24 @@ def test_licences(spark):
     rows = [(1, f"Some prose here.\n{notice}\nMore of it."), (2, f"{longer}\n{notice}"), (3, f"It is {notice} and this goes on and on for long"),
             (4, None), (5, "the License"), (6, notice.replace("the", "this"))]
     got = {r.doc_id: [x["name"] for x in r.licences] for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: ["Apache-2.0"], 2: ["Apache-2.0", "MIT"], 3: [], 4: [], 5: [], 6: []}
+    assert got == {1: ["Apache-2.0"], 2: ["Apache-2.0", "MIT"], 3: ["Apache-2.0"], 4: [], 5: [], 6: []}
+
+
+def test_licence_texts_are_found_however_they_are_wrapped(spark):
+    known = licences.known_licences()
+    want, rows = {}, []
+    for name, texts in known.items():
+        for text in texts:
+            for width in (40, 78, 10**6):
+                want[len(rows)] = [name]
+                rows.append((len(rows), "Some prose of the author.\n" + textwrap.fill(" ".join(text.split()), width) + " And more of it."))
+    both = " ".join([known["GPL-3.0"][-1], known["MIT"][0], known["BSD-2-Clause"][-1]])
+    want[len(rows)] = ["BSD-2-Clause", "GPL-3.0", "MIT"]
+    rows.append((len(rows), both))
+    want[len(rows)] = []
+    rows.append((len(rows), "version 2 0 " * 50 + "under the terms of the " * 50))
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: sorted(x["name"] for x in r.licences) for r in found} == want
 
 
 @pytest.mark.parametrize("part_turns", [500, 2])
