@@ -100,10 +100,10 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """The licences that every document names, the best match first."""
+    """All licences that every document holds or names, the best match first and also on its own."""
     found = licences.find_licences(_texts(spark, folder))
     return found.select("doc_id", F.get("licences.name", F.lit(0)).alias("licence"),
-                        F.get("licences.dice", F.lit(0)).alias("dice"), F.size("licences").alias("n_licences"))
+                        F.get("licences.dice", F.lit(0)).alias("dice"), F.size("licences").alias("n_licences"), "licences")
 
 
 def render_chats(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from petstar.llm import (chat, decontamination, licences, ngram_join, packing, quality, sharding, token_files, toxicity,
-                         url_filter)
+from petstar.llm import (chat, decontamination, licences, ngram_join, packing, quality, queries, sharding, token_files,
+                         toxicity, url_filter)
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "one", "one two three four", "A a  A\na\x0bB's <|endoftext|>", "Straße É. x%%% | y", "no\n\nno\nno", "~ ## !!"]
@@ -242,6 +242,13 @@ def test_licence_texts_are_found_however_they_are_wrapped(spark):
     assert {r.doc_id: sorted(x["name"] for x in r.licences) for r in found} == want
 
 
+def test_all_licences_of_a_document_are_returned(spark, scratch):
+    rows = [(1, "Released under the MIT License.\nLicensed under CC BY 4.0."), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(scratch + "/documents.parquet")
+    got = {r.doc_id: (r.licence, r.n_licences, [x["name"] for x in r.licences]) for r in queries.find_document_licences(spark, scratch).collect()}
+    assert got == {1: ("CC-BY-4.0", 2, ["CC-BY-4.0", "MIT"]), 2: (None, 0, [])}
+
+
 @pytest.mark.parametrize("part_turns", [500, 2])
 def test_chats_keep_the_longest_snapshot(spark, part_turns):
     # Made-up turns of logged chats.
