@@ -31,7 +31,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest doc_id."""
-    linked = ngram_join.link_documents(docs)
+    linked = ngram_join.link_documents(docs, count=False)
     return docs.join(linked.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

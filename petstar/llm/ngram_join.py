@@ -9,7 +9,7 @@ A link needs a least number T of common n-grams, which drives every step:
 3. Within a group each document is searched for by T-occurrence: its short inverted lists are
    merged, and only what they leave possible is looked up in the long ones by binary search.
 
-Equal sets are one document throughout. Links are exact: sets are compared by 52-bit n-gram hashes.
+Equal sets are one document throughout, with the number of its copies. Links are exact: sets are compared by 52-bit n-gram hashes.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ _DOC_BITS = np.uint64(12)
 _DOCS = 1 << 12
 #: Weight of merging against probing when the inverted lists of a document are divided.
 _PROBE_COST = 0.01
+#: List items that are counted in the time of one binary search.
+_PROBE_ITEMS = 16
 
 
 def document_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,15 +171,27 @@ class _Forest:
 
 
 def search(sizes: np.ndarray, grams: list[np.ndarray], queries: np.ndarray, indexed: np.ndarray,
-           percent: int) -> list[tuple[int, int]]:
-    """Links between ``queries`` and ``indexed`` documents (both masks) that connect all whom links connect."""
+           percent: int, copies: np.ndarray | None = None) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links between ``queries`` and ``indexed`` documents (both masks) that connect all whom links connect.
+
+    With ``copies`` of each document, every pair is compared, and the copies that each query is linked
+    with are counted; else documents known to be connected are passed over, and the counts are 0.
+    """
     rows = np.flatnonzero(indexed)
     counts = np.array([len(grams[i]) for i in rows])
     order = np.argsort(found := np.concatenate([grams[i] for i in rows]), kind="stable")
     found, owner = found[order], np.repeat(rows, counts)[order]
     start = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
     names, end = found[start], np.append(start[1:], len(found))
-    forest, links = _Forest(len(sizes)), []
+    forest, links, linked_copies = _Forest(len(sizes)), [], np.zeros(len(sizes), np.int64)
+
+    def tally(lists: np.ndarray) -> np.ndarray:
+        """How many of the inverted lists each document is in."""
+        found = np.zeros(len(sizes), np.int64)
+        for i in range(0, len(lists), 512):
+            found += np.bincount(np.concatenate([owner[start[k]:end[k]] for k in lists[i:i + 512]]), minlength=len(sizes))
+        return found
+
     for q in np.flatnonzero(queries).tolist():
         least = int(_least_common(sizes[q], percent))
         at = np.minimum(np.searchsorted(names, grams[q]), len(names) - 1)
@@ -188,34 +202,49 @@ def search(sizes: np.ndarray, grams: list[np.ndarray], queries: np.ndarray, inde
         longest = int(end[at[-1]] - start[at[-1]])
         n_long = min(least - 1, int(least / (_PROBE_COST * math.log2(longest + 1) + 1)))
         short, long = at[:len(at) - n_long], at[len(at) - n_long:]
-        # Sorting the lists together merges them; equal documents then stand side by side.
-        merged, common = np.unique(np.concatenate([owner[start[k]:end[k]] for k in short]), return_counts=True)
-        open_ = (common >= least - n_long) & (forest.label[merged] != forest.label[q]) & (
+        common = tally(short)
+        merged = np.flatnonzero(common >= max(1, least - n_long))
+        open_ = (merged != q if copies is not None else forest.label[merged] != forest.label[q]) & (
             100 * np.minimum(sizes[merged], sizes[q]) >= percent * np.maximum(sizes[merged], sizes[q]))
-        merged, common = merged[open_], common[open_]
-        for k in long if len(merged) else ():
-            members = owner[start[k]:end[k]]
-            common = common + (members[np.minimum(np.searchsorted(members, merged), len(members) - 1)] == merged)
+        merged = merged[open_]
+        common = common[merged]
+        if len(merged) and len(long) and (end[long] - start[long]).sum() < _PROBE_ITEMS * len(merged) * len(long):
+            common = common + tally(long)[merged]
+        else:
+            for k in long if len(merged) else ():
+                members = owner[start[k]:end[k]]
+                common = common + (members[np.minimum(np.searchsorted(members, merged), len(members) - 1)] == merged)
         linked = merged[100 * common >= percent * (sizes[merged] + sizes[q] - common)]
-        links += [(q, r) for r in linked.tolist() if forest.join(q, r)]
-    return links
+        if copies is not None:
+            linked_copies[q] = copies[linked].sum()
+        links += [(q, r) for r in linked[forest.label[linked] != forest.label[q]].tolist() if forest.join(q, r)]
+    return links, linked_copies
+
 
+def _search_tasks(tasks: DataFrame, percent: int, count: bool) -> DataFrame:
+    """Links (a, b) found in each task of documents (task, key, size, copies, grams, query, indexed).
 
-def _search_tasks(tasks: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) found in each task of documents (task, key, size, grams, query, indexed)."""
+    With ``count``, a row with a = b has in n_links the number of copies that a is linked with in the task.
+    """
     def run(table: pa.Table) -> pa.Table:
         ids, sizes = table.column("key").to_numpy(), table.column("size").to_numpy()
         grams = [np.asarray(x.values) for x in table.column("grams")]
         query, indexed = (table.column(c).to_numpy().astype(bool) for c in ("query", "indexed"))
-        links = search(sizes, grams, query, indexed, percent) if indexed.any() else []
-        return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()),
-                         "b": pa.array([ids[b] for _, b in links], pa.int64())})
+        links, number = search(sizes, grams, query, indexed, percent, table.column("copies").to_numpy() if count else None
+                               ) if indexed.any() else ([], np.zeros(len(ids), np.int64))
+        some = np.flatnonzero(number)
+        return pa.table({"a": pa.array([*(ids[a] for a, _ in links), *ids[some]], pa.int64()),
+                         "b": pa.array([*(ids[b] for _, b in links), *ids[some]], pa.int64()),
+                         "n_links": pa.array([*(0 for _ in links), *number[some]], pa.int64())})
 
-    return tasks.groupBy("task").applyInArrow(run, "a long, b long")
+    return tasks.groupBy("task").applyInArrow(run, "a long, b long, n_links long")
 
 
-def _links(sets: DataFrame, percent: int, block: int) -> DataFrame:
-    """Links between ``sets`` (key, size, grams rarest first) that connect all whom links connect."""
+def _links(sets: DataFrame, percent: int, block: int, count: bool) -> DataFrame:
+    """Links between ``sets`` (key, size, copies, grams rarest first) that connect all whom links connect.
+
+    With ``count``, also the numbers of all links, as ``_search_tasks`` gives them.
+    """
     least = F.ceil(F.col("size") * percent / 100)
     rarest = sets.select("key", F.explode(F.slice("grams", F.lit(1), (F.size("grams") - least + 1).cast("int"))).alias("gram"))
     first = rarest.groupBy("gram").agg(F.min("key").alias("b"), F.max("key").alias("last")).where("b < last")
@@ -224,44 +253,48 @@ def _links(sets: DataFrame, percent: int, block: int) -> DataFrame:
     sizes = grouped.groupBy("component").count()
     yes = F.lit(True)
     small = grouped.join(sizes.where(F.col("count") <= block), "component").select(
-        F.struct("component", F.lit(0), F.lit(0)).alias("task"), "key", "size", "grams", yes.alias("query"), yes.alias("indexed"))
-    links = _search_tasks(small, percent)
+        F.struct("component", F.lit(0), F.lit(0)).alias("task"), "key", "size", "copies", "grams", yes.alias("query"), yes.alias("indexed"))
+    links = _search_tasks(small, percent, count)
     large = sizes.where(F.col("count") > block).select("component", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
     if large.isEmpty():
         return links
-    # A very large group is searched for its first block, which joins nearly all of it. Only links with
-    # documents outside the largest part so joined can still matter, so only those are searched for everywhere.
     blocks = stored(grouped.join(large, "component").withColumn(
         "block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")), "blocks")
 
     def tasks(asked: DataFrame, searched: DataFrame) -> DataFrame:
-        columns = [F.struct("component", "i", "j").alias("task"), "key", "size", "grams"]
+        columns = [F.struct("component", "i", "j").alias("task"), "key", "size", "copies", "grams"]
         asked = asked.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("searched") - 1))).withColumn("i", F.col("block"))
         searched = searched.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("asked") - 1))).withColumn("j", F.col("block"))
         both = asked.select(*columns, yes.alias("query"), F.lit(False).alias("indexed")).union(
             searched.select(*columns, F.lit(False).alias("query"), yes.alias("indexed")))
-        return both.groupBy("task", "key").agg(F.first("size").alias("size"), F.first("grams").alias("grams"), F.max(
-            "query").alias("query"), F.max("indexed").alias("indexed"))
+        return both.groupBy("task", "key").agg(
+            *(F.first(c).alias(c) for c in ("size", "copies", "grams")), F.max("query").alias("query"), F.max("indexed").alias("indexed"))
 
+    if count:
+        return links.union(_search_tasks(tasks(blocks.withColumn("searched", F.col("blocks")), blocks.withColumn(
+            "asked", F.col("blocks"))), percent, count))
+    # A very large group is searched for its first block, which joins nearly all of it. Only links with
+    # documents outside the largest part so joined can still matter, so only those are searched for everywhere.
     first_links = stored(_search_tasks(tasks(blocks.withColumn("searched", F.lit(1)), blocks.where("block = 0").withColumn(
-        "asked", F.col("blocks"))), percent), "links")
+        "asked", F.col("blocks"))), percent, count), "links")
     joined = blocks.join(components(first_links).toDF("key", "part"), "key", "left").withColumn("part", F.coalesce("part", "key"))
     main = (joined.groupBy("component", "part").count().groupBy("component")
             .agg(F.max(F.struct("count", "part")).alias("most")).select("component", "most.part"))
     rest = joined.join(main, ["component", "part"], "left_anti")
     n_rest = rest.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("asked"))
     rest = rest.join(n_rest, "component").withColumn("block", F.pmod(F.xxhash64("key"), F.col("asked")).cast("int"))
-    late = _search_tasks(tasks(rest.withColumn("searched", F.col("blocks")), blocks.join(n_rest, "component")), percent)
+    late = _search_tasks(tasks(rest.withColumn("searched", F.col("blocks")), blocks.join(n_rest, "component")), percent, count)
     return links.union(first_links).union(late)
 
 
 def link_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, block: int = BLOCK,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, count: bool = True) -> DataFrame:
     """Every document of ``docs`` (doc_id, text) with its set size and the component of documents it is linked with.
 
     Two documents are linked when their sets of n-grams, without case, have a Jaccard similarity of at
-    least ``percent``. Returns doc_id, n_shingles and component_id, the smallest doc_id reachable by
-    links. A text without words has an empty set and is linked with nothing; a row without doc_id is
+    least ``percent``. Returns doc_id, n_shingles, component_id, the smallest doc_id reachable by
+    links, and n_links, the number of other rows that the document is linked with. Without ``count``
+    there is no n_links, and pairs that are connected already are not compared. A text without words has an empty set and is linked with nothing; a row without doc_id is
     not linked either. Repeated rows each give one. ``docs`` should be a stored table, since
     a task that is repeated must see the same rows. ``buckets`` defaults to four for each shuffle partition.
     """
@@ -272,12 +305,19 @@ def link_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, bloc
     found = stored(parts.groupBy("slice").applyInArrow(
         lambda t: _documents(t, percent), "doc_id long, size long, set_key long, grams array<long>"), "sets")
     linked = found.where("doc_id is not null and size > 0")
-    same = linked.groupBy("size", "set_key").agg(F.min("doc_id").alias("key"))
+    same = linked.groupBy("size", "set_key").agg(F.min("doc_id").alias("key"), F.count("*").alias("copies"))
     sets = linked.where("grams is not null").join(same, ["size", "set_key"]).where("doc_id = key")
-    sets = stored(sets.select("key", "size", "grams").dropDuplicates(["key", "size"]), "candidates")
-    joined = components(_links(sets, percent, block))
-    same = same.join(joined.withColumnRenamed("node", "key"), "key", "left").select(
-        "size", "set_key", F.coalesce("component", "key").alias("component_id"))
-    alone = found.where("doc_id is null or size = 0").select("doc_id", "size", F.col("doc_id").alias("component_id"))
-    return linked.join(same, ["size", "set_key"]).select("doc_id", "size", "component_id").union(alone).select(
-        "doc_id", F.col("size").alias("n_shingles"), "component_id")
+    sets = stored(sets.select("key", "size", "copies", "grams").dropDuplicates(["key", "size"]), "candidates")
+    links = _links(sets, percent, block, count)
+    links = stored(links, "found") if count else links
+    same = same.join(components(links).withColumnRenamed("node", "key"), "key", "left")
+    if count:
+        number = links.where("a = b").groupBy(F.col("a").alias("key")).agg(F.sum("n_links").alias("n_links"))
+        same = same.join(number, "key", "left")
+    else:
+        same = same.withColumn("n_links", F.lit(0))
+    same = same.select("size", "set_key", F.coalesce("component", "key").alias("component_id"),
+                       (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    alone = found.where("doc_id is null or size = 0").select("doc_id", "size", F.col("doc_id").alias("component_id"), F.lit(0).alias("n_links"))
+    columns = ["doc_id", F.col("size").alias("n_shingles"), "component_id", *["n_links"] * count]
+    return linked.join(same, ["size", "set_key"]).select(alone.columns).union(alone).select(columns)

@@ -46,7 +46,7 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the component of near copies it belongs to."""
+    """Every document with the component of near copies it belongs to, and the number of its links there."""
     return ngram_join.link_documents(_texts(spark, folder))
 
 

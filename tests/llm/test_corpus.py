@@ -64,6 +64,7 @@ def brute_components(texts):
         w = SPACE.findall(lower(t))
         sets[i * 3 + 1] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
     label = {i: i for i in sets}
+    links = {a: sum(a != b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0 for b in sets) for a in sets}
     changed = True
     while changed:
         changed = False
@@ -72,21 +73,24 @@ def brute_components(texts):
                 if a < b and label[a] != label[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     label[a] = label[b] = min(label[a], label[b])
                     changed = True
-    return {i: (len(sets[i]), label[i]) for i in sets}
+    return {i: (len(sets[i]), label[i], links[i]) for i in sets}
 
 
 @pytest.mark.parametrize("block", [4000, 4])
 def test_near_copies_equal_all_pairs(docs, texts, block):
     got = ngram_join.link_documents(docs, block=block).collect()
     assert len(got) == len(texts)
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(texts)
+    want = brute_components(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == want
+    uncounted = ngram_join.link_documents(docs, block=block, count=False).collect()
+    assert sorted(map(tuple, uncounted)) == sorted((i, *want[i][:2]) for i in want)
 
 
 def test_near_copies_of_no_or_repeated_rows(spark, empty):
     assert ngram_join.link_documents(empty).collect() == []
     rows = spark.createDataFrame([(None, "a b c"), (2, "a b c"), (2, "a b c"), (3, None)], "doc_id long, text string")
     got = sorted(map(tuple, ngram_join.link_documents(rows).collect()), key=str)
-    assert got == [(2, 1, 2), (2, 1, 2), (3, 0, 3), (None, 1, None)]
+    assert got == [(2, 1, 2, 1), (2, 1, 2, 1), (3, 0, 3, 0), (None, 1, None, 0)]
 
 
 def test_shards_have_equal_bytes_and_places_without_gaps(spark, docs, texts, empty, scratch):
