@@ -8,17 +8,24 @@ block it, and so are several different soft ones.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from importlib import resources
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words that never stand in the address of a page worth keeping.
-STRICT_TERMS = ("porn", "xxx", "hentai", "camgirl", "escort", "casino", "viagra", "cialis", "warez", "malware", "phishing")
+
+def known_terms(weight: str) -> tuple[str, ...]:
+    """The strict or soft words of all categories in ``url_terms.txt``."""
+    lines = resources.files("petstar.llm").joinpath("url_terms.txt").read_text(encoding="utf-8").splitlines()
+    return tuple(word for line in lines if line.split()[1:2] == [weight] for word in line.split()[2:])
+
+
+#: Words that hardly ever stand in the address of a page worth keeping.
+STRICT_TERMS = known_terms("strict")
 #: Words that are a hint; each may also stand in a good address.
-SOFT_TERMS = ("free", "cheap", "win", "bet", "bets", "pills", "ads", "track", "adult", "sexy", "dating", "poker",
-              "jackpot", "bonus", "loan", "loans", "crack", "torrent", "replica", "lottery", "pharmacy", "click", "popup")
+SOFT_TERMS = known_terms("soft")
 #: Different soft words that block an address.
 SOFT_LIMIT = 2
 

@@ -216,6 +216,8 @@ def test_urls(spark):
         "https://porn.org/fr/#a": ("porn.org", "/fr/", "org/fr/", "allow"), "https://x.com/casino": ("x.com", "/casino", None, "block"),
         "https://x.com/casinos": ("x.com", "/casinos", None, "allow"), "https://x.com/free": ("x.com", "/free", None, "allow"),
         "https://x.com/free-bets": ("x.com", "/free-bets", None, "block"), "https://x.com/free/free": ("x.com", "/free/free", None, "allow"),
+        "http://www.spam-farm.com/": ("www.spam-farm.com", "/", None, "block"),
+        "http://adult-webcams.com": ("adult-webcams.com", "", None, "block"), "http://buy-tramadol.com": ("buy-tramadol.com", "", None, "block"),
         None: ("", "", None, "allow"), "": ("", "", None, "allow"), "x.net/a": ("", "", None, "allow")}
     pages = spark.createDataFrame([(u, "mine") for u in want], "url string, verdict string")
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()} == want
