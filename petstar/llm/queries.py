@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.llm import (chat, decontamination, licences, ngram_join, packing, quality, sharding, token_files,
-                         toxicity, url_filter)
+from petstar.llm import (chat, collocations, decontamination, licences, near_copies, ngram_join, packing, quality, sharding,
+                         token_files, toxicity, url_filter)
 from petstar.llm.graph import stored
 from petstar.session import scratch_path
 from petstar.sources.tables import read_table
@@ -109,3 +109,13 @@ def find_document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def render_chats(spark: SparkSession, folder: str) -> DataFrame:
     """All logged conversations that no longer one contains, as training text."""
     return chat.render_conversations(read_table(spark, folder, "conversations"))
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies by word pairs, and whether it is the one that stays."""
+    return near_copies.group_near_copies(_texts(spark, folder))
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.find_collocations(read_table(spark, folder, "documents").select("lang", "text"))
