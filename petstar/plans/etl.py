@@ -11,6 +11,7 @@ stops the run before the next stage starts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from petstar.operators import reports as R
 from petstar.operators.fact import build_fact
@@ -92,6 +93,30 @@ def csv_to_marts(spark, csv_root: str, store: TableStore) -> DataFrame:
     return row_counts({"mock_data": raw}).unionAll(run_etl(raw, store))
 
 
+def append_delivery(spark, csv_root: str, store: TableStore, delivery: str) -> DataFrame:
+    """Add the files under ``csv_root`` to the loaded raw table, then rebuild star and marts in place of the old ones.
+
+    ``store`` holds ``mock_data`` and the star made from it. ``delivery`` names the delivery: a run that was
+    stopped at any step can start again under the same name and adds nothing twice. The row counts from before
+    are kept in the table ``deliveries``, files set aside in ``rejected_files``. Returns the rows of the raw table
+    and of each star table before and after.
+    """
+    counted = ("mock_data", *STAR_TABLES)
+    if not store.holds("deliveries", delivery):
+        before = row_counts({t: store.read(t) for t in counted}).select(
+            F.lit(delivery).alias("delivery"), "table_name", F.col("row_count").alias("rows_before"))
+        store.append("deliveries", before, delivery)
+    if not store.holds("mock_data", delivery):
+        load = load_csv_folder(spark, csv_root)
+        store.append("rejected_files", load.rejected, delivery)
+        store.append("mock_data", load.rows, delivery)
+        load.rejected.unpersist()
+    run_etl(store.read("mock_data"), store)
+    before = store.read("deliveries").where(F.col("delivery") == delivery).drop("delivery")
+    after = row_counts({t: store.read(t) for t in counted}).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "table_name")
+
+
 # Reference SQL of the jobs' row-count reports, over the raw table ``mock_data``
 # and the star snapshot tables ``star_*``, built from each table's own SQL.
 def _counts_sql(tables: dict[str, str], name_col: str = "table_name") -> str:

@@ -11,6 +11,7 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from petstar.operators import baskets
 from petstar.operators import checks as C
 from petstar.operators import dims as D
 from petstar.operators import enrich as E
@@ -25,7 +26,6 @@ from petstar.operators import star as S
 from petstar.operators import upsert as U
 from petstar.plans import etl
 from petstar.schema import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER
-from petstar.session import checkpoint_dir
 from petstar.sources.catalog import TableStore, row_counts
 from petstar.sources.csv_files import header_check
 from petstar.sources.tables import read_raw, read_star, read_table
@@ -153,6 +153,10 @@ def seller_quarter_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.seller_quarter_sales(s["sales"], s["seller"], s["date"])
 
 
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.related_products(read_table(spark, data_dir, "star_sales"))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.product_price_history(read_raw(spark, data_dir))
 
@@ -259,17 +263,16 @@ def star_orphan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_store(spark: SparkSession, job: str, data_dir: str) -> TableStore:
-    """The lasting target database of ``job`` over one data folder, under the checkpoint folder.
+    """The lasting target database of ``job`` over one data folder, in the session's warehouse.
 
-    Every run over that folder replaces the tables of the one before.
+    Every run over that folder replaces the tables of the one before, also in a new session.
     """
-    database = f"{job}_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
-    return TableStore(spark, database, f"{checkpoint_dir(spark).rstrip('/')}/targets/{database}")
+    return TableStore(spark, f"{job}_{zlib.crc32(data_dir.rstrip('/').encode()):08x}")
 
 
 def quarantine_bad_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write clean raw rows and quarantined rows as two tables; return the quarantine."""
-    store = target_store(spark, "quarantine", data_dir)
+    """Write clean raw rows as the raw table of the star job's target, and the others beside it; return those."""
+    store = target_store(spark, "star", data_dir)
     clean, bad = C.split_bad_rows(read_raw(spark, data_dir))
     written = etl.write_all(store, {"mock_data": clean, "mock_data_quarantine": bad})
     return written["mock_data_quarantine"]

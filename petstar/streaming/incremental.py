@@ -17,9 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from petstar.schema import RAW_COLUMNS
 from petstar.sources.csv_files import MAX_FILE_AGE, drop_rejected, malformed_files, stream_records
+from petstar.sources.files import copy_under_visible_names
 
 
-def _batch_writer(table_dir: str, rejected_dir: str, broadcast_limit: int):
+def _batch_writer(table_dir: str, rejected_dir: str, broadcast_limit: int, source_dir: str, copies: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         rejected = malformed_files(batch).persist()
@@ -29,6 +30,7 @@ def _batch_writer(table_dir: str, rejected_dir: str, broadcast_limit: int):
         rejected.write.mode("overwrite").parquet(f"{rejected_dir}/batch_id={batch_id}")
         rejected.unpersist()
         batch.unpersist()
+        copy_under_visible_names(batch.sparkSession, source_dir, copies)
 
     return write
 
@@ -41,11 +43,13 @@ def start_csv_loader(spark: SparkSession, source_dir: str, table_dir: str, rejec
 
     With ``available_now`` the query takes every file present and stops;
     otherwise it keeps watching the folder. Run it again with the same
-    ``checkpoint_dir`` to continue where the last run stopped.
+    ``checkpoint_dir`` to continue where the last run stopped. Files that Spark passes over because of
+    their names are copied to a folder beside ``checkpoint_dir`` and loaded from there.
     """
-    records = stream_records(spark, source_dir, max_files_per_trigger, max_file_age)
+    copies = f"{checkpoint_dir.rstrip('/')}-passed-over"
+    records = stream_records(spark, source_dir, copies, max_files_per_trigger, max_file_age)
     writer = (records.writeStream
-              .foreachBatch(_batch_writer(table_dir, rejected_dir, broadcast_limit))
+              .foreachBatch(_batch_writer(table_dir, rejected_dir, broadcast_limit, source_dir, copies))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

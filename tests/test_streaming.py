@@ -85,3 +85,15 @@ def test_files_with_an_old_date_are_loaded_too(spark, tmp_path):
         incremental.start_csv_loader(spark, src, table, rejected, ckpt).awaitTermination()
     ids = sorted(r.id for r in incremental.loaded_rows(spark, table).collect())
     assert ids == ["late.csv", "later.csv", "new.csv"]
+
+
+def test_hidden_files_are_loaded_once(spark, tmp_path):
+    src, table, rejected, ckpt = (str(tmp_path / n) for n in ("in", "raw", "rej", "ckpt"))
+    for folder in ("_late", ".tmp"):
+        os.makedirs(os.path.join(src, folder))
+    for name in ("a.csv", "_late/b.csv", ".tmp/c.csv", "_d.txt"):
+        _csv(src, name, [name])
+        for _ in range(2):
+            incremental.start_csv_loader(spark, src, table, rejected, ckpt).awaitTermination()
+    ids = sorted(r.id for r in incremental.loaded_rows(spark, table).collect())
+    assert ids == sorted(["a.csv", "_late/b.csv", ".tmp/c.csv", "_d.txt"])
