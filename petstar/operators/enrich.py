@@ -3,38 +3,19 @@
 Every sales row survives (left join); an id that is null or not found gives
 nulls for that dimension's columns. Spark broadcasts a dimension only when its
 measured size is under the broadcast threshold; otherwise both sides shuffle on
-the id. Sales with a null id and sales of a hot id are spread over many
-reducers instead of the one their id hashes to (see
-:mod:`petstar.operators.skew`).
+the id, and adaptive execution splits the sales of a hot id.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from petstar.operators.skew import hot_keys, salted_lookup
-
-_SALES = ("customer_id", "seller_id", "product_id", "store_id", "supplier_id", "date_id",
-          "sale_quantity", "sale_total_price")
-
-
-def _lookup(sales: DataFrame, dim: DataFrame, id_col: str,
-            hot: DataFrame | None) -> DataFrame:
-    """Left join of ``sales`` to ``dim`` on ``id_col``; null and hot ids are spread.
-
-    ``hot`` is the hot-id table of ``id_col`` from :func:`hot_keys`. The
-    dimension's columns come out with their own names, its id as ``_dim_id``.
-    """
-    side = dim.withColumnRenamed(id_col, "_dim_id")
-    return salted_lookup(sales, [id_col], side, ["_dim_id"], hot).drop("_dim_id")
+from petstar.schema import CUSTOMER, DATE_DIM_COLUMNS, FACT_COLUMNS, PRODUCT, STORE, SUPPLIER
 
 
 def _enrich(sales: DataFrame, dim: DataFrame, id_col: str) -> DataFrame:
     """``id_col``, the other sales columns, then the dimension columns without the id."""
-    rest = [c for c in sales.columns if c != id_col]
-    dim_cols = [c for c in dim.columns if c != id_col]
-    hot = hot_keys(sales, {id_col: [id_col]})[id_col]
-    return _lookup(sales, dim, id_col, hot).select(id_col, *rest, *dim_cols)
+    return sales.join(dim, id_col, "left")
 
 
 def sales_with_product(sales: DataFrame, product: DataFrame) -> DataFrame:
@@ -55,47 +36,25 @@ def sales_with_store(sales: DataFrame, store: DataFrame) -> DataFrame:
 
 def sales_with_supplier(sales: DataFrame, supplier: DataFrame, product: DataFrame) -> DataFrame:
     """Product id, supplier id, the other sales columns, supplier then product columns."""
-    rest = [c for c in sales.columns if c not in ("product_id", "supplier_id")]
-    sup_cols = [c for c in supplier.columns if c != "supplier_id"]
-    prod_cols = [c for c in product.columns if c != "product_id"]
-    hot = hot_keys(sales, {"supplier_id": ["supplier_id"], "product_id": ["product_id"]})
-    with_supplier = _lookup(sales, supplier, "supplier_id", hot["supplier_id"])
-    return (_lookup(with_supplier, product, "product_id", hot["product_id"])
-            .select("product_id", "supplier_id", *rest, *sup_cols, *prod_cols))
+    return _enrich(_enrich(sales, supplier, "supplier_id"), product, "product_id")
 
 
 # Reference SQL over the star snapshot tables ``star_*``.
-_SALES_SQL = ("customer_id", "seller_id", "product_id", "store_id", "supplier_id", "date_id",
-              "sale_quantity", "sale_total_price")
-_PRODUCT_SQL = ("product_name", "product_category", "product_price", "product_quantity",
-                "product_weight", "product_color", "product_size", "product_brand",
-                "product_material", "product_description", "product_rating", "product_reviews",
-                "product_release_date", "product_expiry_date")
-_CUSTOMER_SQL = ("customer_first_name", "customer_last_name", "customer_age", "customer_email",
-                 "customer_country", "customer_postal_code", "customer_pet_type",
-                 "customer_pet_name", "customer_pet_breed", "pet_category")
-_STORE_SQL = ("store_name", "store_location", "store_city", "store_state", "store_country",
-              "store_phone", "store_email")
-_SUPPLIER_SQL = ("supplier_name", "supplier_contact", "supplier_email", "supplier_phone",
-                 "supplier_address", "supplier_city", "supplier_country")
-_DATE_SQL = ("full_date", "day", "month", "year", "quarter")
+def _columns_sql(alias: str, columns, *ids: str) -> str:
+    return ", ".join(f"{alias}.{c}" for c in columns if c not in ids)
 
 
 def _enrich_sql(table: str, id_col: str, dim_cols) -> str:
-    rest = [f"s.{c}" for c in _SALES_SQL if c != id_col]
-    cols = [f"s.{id_col}", *rest, *[f"d.{c}" for c in dim_cols]]
-    return (f"SELECT {', '.join(cols)} FROM star_sales s "
-            f"LEFT JOIN {table} d ON s.{id_col} = d.{id_col}")
+    return (f"SELECT s.{id_col}, {_columns_sql('s', FACT_COLUMNS, id_col)}, {_columns_sql('d', dim_cols, id_col)} "
+            f"FROM star_sales s LEFT JOIN {table} d ON s.{id_col} = d.{id_col}")
 
 
-FACT_PRODUCT_SQL = _enrich_sql("star_product", "product_id", _PRODUCT_SQL)
-FACT_CUSTOMER_SQL = _enrich_sql("star_customer", "customer_id", _CUSTOMER_SQL)
-FACT_DATE_SQL = _enrich_sql("star_date", "date_id", _DATE_SQL)
-FACT_STORE_SQL = _enrich_sql("star_store", "store_id", _STORE_SQL)
+FACT_PRODUCT_SQL = _enrich_sql("star_product", "product_id", PRODUCT.columns)
+FACT_CUSTOMER_SQL = _enrich_sql("star_customer", "customer_id", CUSTOMER.columns)
+FACT_DATE_SQL = _enrich_sql("star_date", "date_id", DATE_DIM_COLUMNS)
+FACT_STORE_SQL = _enrich_sql("star_store", "store_id", STORE.columns)
 FACT_SUPPLIER_SQL = (
-    "SELECT s.product_id, s.supplier_id, "
-    + ", ".join(f"s.{c}" for c in _SALES_SQL if c not in ("product_id", "supplier_id")) + ", "
-    + ", ".join(f"u.{c}" for c in _SUPPLIER_SQL) + ", "
-    + ", ".join(f"p.{c}" for c in _PRODUCT_SQL)
-    + " FROM star_sales s LEFT JOIN star_supplier u ON s.supplier_id = u.supplier_id"
-      " LEFT JOIN star_product p ON s.product_id = p.product_id")
+    f"SELECT s.product_id, s.supplier_id, {_columns_sql('s', FACT_COLUMNS, 'product_id', 'supplier_id')}, "
+    f"{_columns_sql('u', SUPPLIER.columns)}, {_columns_sql('p', PRODUCT.columns)} "
+    "FROM star_sales s LEFT JOIN star_supplier u ON s.supplier_id = u.supplier_id"
+    " LEFT JOIN star_product p ON s.product_id = p.product_id")

@@ -39,10 +39,18 @@ def _after(existing: DataFrame, fresh: DataFrame, key_cols, id_col: str) -> Data
     return numbered.withColumn(id_col, F.col(id_col) + F.lit(start + 1))
 
 
+def members_of(dim: DataFrame, batch_keys: DataFrame) -> DataFrame:
+    """Rows of ``dim`` whose key is in ``batch_keys`` (its columns, null parts equal): few, for a small batch.
+
+    The large dimension is only scanned, as Spark can broadcast the batch's keys to it.
+    """
+    return dim.join(batch_keys, _null_safe_on(dim, batch_keys, batch_keys.columns), "left_semi")
+
+
 def new_keyed_members(existing: DataFrame, batch: DataFrame, spec: DimSpec) -> DataFrame:
     """Members of the batch whose natural key is not in ``existing``, with new ids."""
     candidates = dedup_on_key(batch, spec)
-    known = existing.select(*spec.keys)
+    known = members_of(existing.select(*spec.keys), batch.select(*spec.keys).distinct())
     fresh = candidates.join(known, _null_safe_on(candidates, known, spec.keys), "left_anti")
     return _after(existing, fresh, spec.keys, spec.id_col).select(*spec.columns, spec.id_col)
 

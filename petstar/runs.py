@@ -299,17 +299,17 @@ def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the raw table, as a new batch, into the star snapshot; write the merged star.
+    """Merge the raw table, as a new batch, into the star snapshot, writing only what is new.
 
-    Existing members keep their ids, new natural keys get ids above the
-    existing ones, and the batch's sales are appended. Returns rows before,
-    added and after for each star table.
+    Existing members keep their ids, new natural keys get ids above the existing ones, and the batch's
+    sales are added. The snapshot's files are not touched: the merged star is the snapshot and the
+    written tables together, and a repeated run replaces these. Returns rows before, added and after.
     """
-    store = target_store(spark, "upsert", data_dir)
     star = read_star(spark, data_dir)
     merged = U.upsert_batch(star, read_raw(spark, data_dir))
-    written = etl.write_all(store, {f"star_{t}": merged[t] for t in U.UPSERT_TABLES})
-    return U.upsert_summary(star, {t: written[f"star_{t}"] for t in U.UPSERT_TABLES})
+    added = etl.write_all(target_store(spark, "upsert", data_dir), {f"star_{t}": merged[f"new_{t}"] for t in U.UPSERT_TABLES})
+    after = {t: star[t].unionByName(added[f"star_{t}"]) for t in U.UPSERT_TABLES}
+    return U.upsert_summary(star, after)
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:

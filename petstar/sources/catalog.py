@@ -80,6 +80,8 @@ class TableStore:
         return version > 0 and (batch is None or f"batch-{batch}" in files.names(self.spark, self._folder(table, version)))
 
     def read(self, table: str) -> DataFrame:
+        # Another session, such as that of a stream, may have added files.
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     def tables(self) -> DataFrame:
