@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage works on what the one before it kept, stored as a table in between. All but the
-last return documents with their columns unchanged.
+last return documents with their columns unchanged, whatever these are called. An empty table gives an
+empty one. Repeated rows are judged alike; only the search for near copies keeps one of them.
 """
 
 from __future__ import annotations
@@ -16,34 +17,54 @@ from petstar.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without toxic language, by a model of the confirmed toxic ones."""
+    """Documents without toxic language, by a model of the confirmed toxic ones.
+
+    A null or empty text holds none and stays, also without a doc_id. A score of just TOXIC_FROM is toxic.
+    """
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels").select("doc_id", "toxic"))
     own = docs.select(F.struct(*docs.columns).alias("_document"), "text")
     return toxicity.score_toxicity(own, model).where(F.col("score") < TOXIC_FROM).select("_document.*")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules, with or without a doc_id. A null or empty text has too few words."""
     ratios = quality.likelihood_ratios(docs, read_table(spark, sf_dir, "labels").where("quality = 1"))
     own = docs.select(F.struct(*docs.columns).alias("_document"), "text")
     return quality.judge_quality(own, ratios).where("kept").select("_document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest doc_id."""
+    """One document of each group of near copies, the one with the smallest doc_id.
+
+    Rows with the same doc_id are one document, of which one row stays. Documents without a doc_id are
+    only compared with each other, and one of each text stays. Documents without words stay.
+    """
     linked = ngram_join.link_documents(docs, count=False)
-    return docs.join(linked.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(linked.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated")), "repeated")
+    if repeated.isEmpty():
+        return kept
+    own = kept.select(F.struct(*docs.columns).alias("_document"), F.col("doc_id").alias("_id"), F.when(F.col("doc_id").isNull(), F.col("text")).alias("_text"))
+    again = own["_id"].eqNullSafe(repeated["_repeated"])
+    one = own.join(repeated, again, "left_semi").dropDuplicates(["_id", "_text"])
+    return own.join(repeated, again, "left_anti").union(one).select("_document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are not made of benchmark passages to a notable part."""
+    """Documents that are not made of benchmark passages to a notable part, with or without a doc_id.
+
+    A null or empty text holds none and stays; a benchmark item without text matches nothing.
+    """
     own = docs.select(F.struct(*docs.columns).alias("_document"), "text")
     found = decontamination.find_passages(own, read_table(spark, sf_dir, "benchmark"))
     return found.where(~decontamination.is_contaminated()).select("_document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in pieces, each with its sequence and place there."""
+    """Token ids of all documents in pieces, each with its sequence and place there.
+
+    Every row takes its own place; a null or empty text only has the id that closes a document.
+    """
     pieces = packing.token_pieces(docs, tokenizer_path(), SEQUENCE_TOKENS, SEQUENCE_END_ID)
     return packing.pack(stored(pieces, "pieces"), SEQUENCE_TOKENS)
 

@@ -22,8 +22,6 @@ _TOKENS = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\x20\x09-\x0D]+"
 
 #: Hash buckets of the n-grams.
 BUCKETS = 16_384
-#: Trusted documents that the target counts are taken from, at most. The corpus counts cover every document.
-MAX_TRUSTED = 20_000
 #: Documents under this ratio per n-gram are dropped.
 LEAST_RATIO = -0.35
 
@@ -57,13 +55,22 @@ def _repeat_words(words: Column) -> Column:
 
         def places(found: Column) -> Column:
             repeated = F.filter(found, lambda x, i: same(x, F.get(found, i + 1)) | same(x, F.get(found, i - 1)))
-            return F.sort_array(F.transform(repeated, lambda x: x - _up(_down(x, bits), bits)))
+            return F.transform(repeated, lambda x: (x - _up(_down(x, bits), bits)).cast("int"))
+
+        def surely(at: Column) -> Column:
+            # In long texts few bits of the hash are left beside the place, so whole hashes decide.
+            return F.sort_array(F.transform(at, lambda i: F.struct(
+                F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at"))))
+
+        def equal(found: Column) -> Column:
+            repeated = F.filter(found, lambda x, i: (x["hash"] == F.get(found, i + 1)["hash"]) | (x["hash"] == F.get(found, i - 1)["hash"]))
+            return F.sort_array(F.transform(repeated, lambda x: x["at"]))
 
         def covered(at: Column) -> Column:
             new = F.transform(at, lambda x, i: F.least(F.coalesce(F.get(at, i + 1) - x, F.lit(3)), F.lit(3)))
             return F.aggregate(new, F.lit(0).cast("long"), lambda total, x: total + x)
 
-        return _let(_let(F.sort_array(windows), places), covered)
+        return _let(_let(_let(_let(F.sort_array(windows), places), surely), equal), covered)
 
     return _let(words, lambda w: _let(F.length(F.bin(F.size(w).cast("long"))).cast("int"), lambda bits: F.when(
         F.size(w) >= 3, by_bits(w, bits)).otherwise(F.lit(0).cast("long"))))
@@ -81,13 +88,14 @@ def count_text(docs: DataFrame) -> DataFrame:
     bare = F.btrim(text, F.lit(WHITE_SPACE))
     words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, _SPACES))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
-    return docs.withColumn("_words", words).withColumns({
-        "n_words": F.size("_words").cast("long"),
+    own = "_words" + "_" * max(map(len, docs.columns))
+    return docs.withColumn(own, words).withColumns({
+        "n_words": F.size(own).cast("long"),
         "word_chars": (F.length(text) - F.regexp_count(text, F.lit(_SPACES[:-1]))).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"),
         "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": _repeat_words(F.col("_words")),
-    }).drop("_words")
+        "n_repeat_words": _repeat_words(F.col(own)),
+    }).drop(own)
 
 
 def fails_base_rules() -> Column:
@@ -105,17 +113,14 @@ def _ngrams(buckets: int) -> Column:
     return _let(F.regexp_extract_all(_text(), F.lit(_TOKENS), F.lit(0)), both)
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
-                      max_trusted: int = MAX_TRUSTED) -> list[float]:
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """Log ratio of each bucket's share in trusted documents to its share in all of ``docs``.
 
-    ``trusted`` holds the doc_id of documents known to be good; those with the smallest hash are
-    taken, ``max_trusted`` at most. Shares are smoothed by one count for each bucket. Without trusted
-    documents all ratios are 0.
+    ``trusted`` holds the doc_id of documents known to be good. Shares are smoothed by one count
+    for each bucket. Without trusted documents all ratios are 0.
     """
-    picked = (trusted.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(max_trusted).distinct().withColumn("_trusted", F.lit(1)))
-    known = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left")
+    picked = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("_trusted", F.lit(1))
+    known = docs.select("doc_id", "text").join(picked, "doc_id", "left")
     counts = (known.select("_trusted", F.explode_outer(_ngrams(buckets)).alias("bucket"))
               .where("bucket is not null").groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("_trusted").alias("target")).collect())
     corpus, target = sum(r.corpus for r in counts), sum(r.target for r in counts)

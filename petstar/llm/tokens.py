@@ -79,9 +79,11 @@ class WordEncoder:
         """
         data, bounds = text_bytes(texts)
         # Lower-casing first finds more words known. It is left out where a text may hold the
-        # written form of a special token, whose case counts.
+        # written form of a special token, whose case counts, and before a combining mark (U+0300 to
+        # U+036F): some letters are one character with it in lower case only.
         if b"<|" not in data.tobytes():
-            data = np.where((data >= 0x41) & (data <= 0x5A), data | 0x20, data)
+            marked = np.append((data[1:] == 0xCC) | (data[1:] == 0xCD), False)[:len(data)]
+            data = np.where((data >= 0x41) & (data <= 0x5A) & ~marked, data | 0x20, data)
         texts = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(data))
         texts = pc.replace_substring_regex(texts, _SPLIT_AFTER_LETTER, r"\1 \2")
         words = pc.ascii_split_whitespace(texts)

@@ -24,7 +24,9 @@ MAX_UNLABELLED = 12_000
 #: A word must stand in so many confirmed toxic documents to count.
 MIN_DOCUMENTS = 3
 #: So many standard deviations must that number lie above what unlabelled text lets expect.
-MIN_DEVIATIONS = 2.5
+MIN_DEVIATIONS = 2.0
+#: How strongly weights are drawn to zero.
+DECAY = 2e-5
 _FILTER_BITS = 20
 
 
@@ -60,7 +62,7 @@ def known_words(texts: pa.Array, vocabulary: np.ndarray, maybe: np.ndarray) -> t
 
 
 def fit_pu(row: np.ndarray, column: np.ndarray, toxic: np.ndarray, features: int, prior: float,
-           steps: int = 400, rate: float = 0.1, decay: float = 2e-5) -> tuple[np.ndarray, float]:
+           steps: int = 400, rate: float = 0.1, decay: float = DECAY) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk with the logistic loss.
 
     ``row`` and ``column`` are the present features; ``toxic`` tells the confirmed examples from the
@@ -90,7 +92,7 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC,
           max_unlabelled: int = MAX_UNLABELLED) -> ToxicityModel:
     """Fit a model on ``docs`` (doc_id, text), of which ``labels`` (doc_id, toxic) confirms some as toxic.
 
-    Takes at most so many documents of either kind, those with the smallest hash of doc_id.
+    Takes at most so many documents of either kind, those with the smallest hash of doc_id; repeated rows count once.
     The share of toxic documents is that among the labelled ones. Without a confirmed example
     every text gets the same low score.
     """
@@ -99,7 +101,7 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC,
     prior = min(max(prior, 0.001), 0.9)
 
     def some(ids: DataFrame, most: int, toxic: bool) -> DataFrame:
-        return (ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
+        return (ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
                 .withColumn("confirmed", F.lit(toxic)))
 
     picked = some(labels.where("toxic = 1"), max_toxic, True).union(
@@ -111,9 +113,14 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC,
         return [pa.array([np.unique(h).tobytes() for h in each], pa.binary())]
 
     chosen = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(picked), "doc_id")
-    rows = add_columns(chosen, "hashes binary", hashed).select("confirmed", "hashes").toArrow()
-    toxic = rows.column("confirmed").to_numpy().astype(bool)
-    hashes = [np.frombuffer(h, np.uint64) for h in rows.column("hashes").to_pylist()]
+    rows = add_columns(chosen, "hashes binary", hashed).groupBy("doc_id", "confirmed").agg(F.min("hashes").alias("hashes")).toArrow()
+    return fit_words([np.frombuffer(h, np.uint64) for h in rows.column("hashes").to_pylist()],
+                     rows.column("confirmed").to_numpy().astype(bool), prior)
+
+
+def fit_words(hashes: list[np.ndarray], toxic: np.ndarray, prior: float, deviations: float = MIN_DEVIATIONS,
+              decay: float = DECAY) -> ToxicityModel:
+    """Pick the telling words of documents, given by the hashes of their words, and fit their weights."""
     row = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
     words, column = np.unique(np.concatenate([*hashes, np.empty(0, np.uint64)]), return_inverse=True)
     among_toxic = np.bincount(column[toxic[row]], minlength=len(words))
@@ -122,10 +129,10 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC,
     # few toxic documents share by chance would condemn clean ones.
     expected = (among_all + 1) / max((~toxic).sum(), 1) * toxic.sum()
     telling = (among_toxic >= MIN_DOCUMENTS) & (among_toxic > 2 * expected) & (
-        among_toxic - expected > MIN_DEVIATIONS * np.sqrt(expected + 1))
+        among_toxic - expected > deviations * np.sqrt(expected + 1))
     index = np.cumsum(telling) - 1
     use = telling[column]
-    weights, bias = fit_pu(row[use], index[column[use]], toxic, int(telling.sum()), prior)
+    weights, bias = fit_pu(row[use], index[column[use]], toxic, int(telling.sum()), prior, decay=decay)
     return ToxicityModel(words[telling], weights, bias)
 
 

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from petstar.llm import (chat, decontamination, licences, ngram_join, packing, quality, queries, sharding, token_files,
                          toxicity, url_filter)
+from petstar.llm.tokens import word_encoder
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "one", "one two three four", "A a  A\na\x0bB's <|endoftext|>", "Straße É. x%%% | y", "no\n\nno\nno", "~ ## !!"]
@@ -112,6 +113,15 @@ def test_shards_have_equal_bytes_and_places_without_gaps(spark, docs, texts, emp
     assert sharding.assign(none, sharding.slot_sizes(none), sharding.first_map(spark, 4)).collect() == []
 
 
+def test_ids_equal_the_plain_tokenizer(tokenizer):
+    rng, plain = random.Random(12), Tokenizer.from_file(tokenizer)
+    # Letters with combining marks, some of which are one character only in lower case.
+    signs = [*"aTtJjHhWwYyEeZ", "\u0308", "\u030c", "\u0331", "\u030a", "\u0301", "\u0327", "É", "ß", " ", "\n", "-", "'", "3", ".", "字"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(1_500)] + ["H\u0331asan", "<|endoftext|>T\u0308"]
+    ids, first = word_encoder(tokenizer).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_is_a_round_trip(spark, docs, texts, empty, tokenizer):
     encode = Tokenizer.from_file(tokenizer).encode
     pieces = packing.token_pieces(docs, tokenizer, 64, 0)
