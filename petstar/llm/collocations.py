@@ -2,6 +2,7 @@
 
 1. Every task counts words and word pairs by hash. A count is never too low, so whatever stays under the
    least count in all tasks together is rare for certain, and no phrase with it in needs counting.
+   Longer phrases without a rare pair are then sifted in the same way.
 2. Every task counts what is left, up to the longest phrases, and builds a count automaton of it in sorted order.
 3. Automata are cut by ranges of the hash of a phrase's first two words; those of a range are united, adding counts.
 4. Each phrase is scored at every cut, by looking up the counts of both parts in the automaton that holds them.
@@ -31,12 +32,14 @@ TOP = 2_000
 _BREAKS = byte_class((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _SEPARATORS = _BREAKS | byte_class((0x09, 0x09), (0x20, 0x20))
 #: Hashed counts of a task. More of them let fewer rare phrases pass, which costs time but changes no result.
+#: Most rare ones are caught while there are fewer words than ``LEAST_COUNT`` for each hashed count.
 FILTER_BITS = 23
 _CHUNK_BITS = 16
 #: Words of the corpus for each range of phrases, which one task unites.
 RANGE_WORDS = 10_000_000
 #: Different phrases that a task keeps before it hands on an automaton.
 _KEPT_PHRASES = 2_000_000
+_RANKED_PARTS = 256
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,16 +62,37 @@ def _ngrams(part: pa.RecordBatch, longest: int) -> tuple[Words, np.ndarray, list
     return words, goes_on, found
 
 
-def _survey(docs: DataFrame, least: int, bits: int) -> DataFrame:
-    """Of each task, the number of words by lang, and chunks of hashed counts of words and pairs, none above ``least``."""
+def _not_rare(goes_on: np.ndarray, hashes: list[np.ndarray], sieves: list[np.ndarray]) -> list[np.ndarray]:
+    """For n = 1, 2 ... the words where an n-gram begins that is not known to be rare.
+
+    The first of ``sieves`` tells rare words and pairs by their hash, the second longer n-grams.
+    """
+    found = []
+    for n, hashed in enumerate(hashes, 1):
+        if n > 2:
+            # Both shorter ones in it must be frequent too.
+            may = may & np.append(may[1:], False)[:len(may)]
+        else:
+            may = goes_on if n == 2 else np.ones(len(hashed), bool)
+        if len(sieves) > (n > 2):
+            sieve = sieves[n > 2]
+            may = may.copy()
+            may[may] = sieve[hashed[may] >> np.uint64(65 - len(sieve).bit_length())]
+        found.append(np.flatnonzero(may))
+    return found
+
+
+def _survey(docs: DataFrame, lengths: range, sieves: list[np.ndarray], least: int, bits: int) -> DataFrame:
+    """Of each task, the number of words by lang, and chunks of hashed counts of n-grams, none above ``least``."""
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, total = np.zeros(1 << bits, np.uint32), defaultdict(int)
         for part in (p for b in batches for p in slices(b)):
-            words, goes_on, (single, pair) = _ngrams(part, 2)
+            words, goes_on, hashes = _ngrams(part, lengths[-1])
             for lang, n in zip(part.column("lang").to_pylist(), words.counts.tolist()):
                 total[lang] += n
-            for hashes in (single, pair[goes_on]):
-                np.add.at(counts, (hashes >> np.uint64(64 - bits)).astype(np.int64), np.uint32(1))
+            places = _not_rare(goes_on, hashes, sieves)
+            for n in lengths:
+                np.add.at(counts, (hashes[n - 1][places[n - 1]] >> np.uint64(64 - bits)).astype(np.int64), np.uint32(1))
         chunks = np.minimum(counts, least).reshape(-1, min(1 << _CHUNK_BITS, 1 << bits))
         full = np.flatnonzero(chunks.any(axis=1))
         yield pa.RecordBatch.from_arrays([
@@ -100,10 +124,9 @@ def _range_of(phrase: count_automaton.Phrase, ranges: int) -> int:
     return zlib.crc32(b" ".join(phrase[:3])) * ranges >> 32
 
 
-def _count(docs: DataFrame, often: np.ndarray, longest: int, ranges: int) -> DataFrame:
+def _count(docs: DataFrame, sieves: list[np.ndarray], longest: int, ranges: int) -> DataFrame:
     """Automata of the phrases of each task, cut by range; those that are surely rare are left out."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(often))
-    shift = np.uint64(64 - (len(often).bit_length() - 1))
+    shared = docs.sparkSession.sparkContext.broadcast([np.packbits(s) for s in sieves])
 
     def automata(phrases: list, counts: np.ndarray) -> pa.RecordBatch:
         cut = defaultdict(list)
@@ -113,16 +136,12 @@ def _count(docs: DataFrame, often: np.ndarray, longest: int, ranges: int) -> Dat
             [pickle.dumps(count_automaton.build(items)) for items in cut.values()], pa.binary())], ["range", "automaton"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = np.unpackbits(shared.value).astype(bool)
+        sieves = [np.unpackbits(s).astype(bool) for s in shared.value]
         known, counts, place, phrases = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), []
         for part in (p for b in batches for p in slices(b)):
             words, goes_on, hashes = _ngrams(part, longest)
             langs, data = part.column("lang").to_pylist(), words.data.tobytes()
-            may = goes_on & often[hashes[1] >> shift]
-            at = [np.flatnonzero(often[hashes[0] >> shift])]
-            for n in range(2, longest + 1):
-                inside = may if n == 2 else inside[:len(may)] & np.append(may[n - 2:], np.zeros(n - 2, bool))
-                at.append(np.flatnonzero(inside))
+            at = _not_rare(goes_on, hashes, sieves)
             size = np.repeat(np.arange(longest), [len(x) for x in at])
             every = np.concatenate([h[x] for h, x in zip(hashes, at)]) + size.astype(np.uint64)
             at = np.concatenate(at)
@@ -194,10 +213,13 @@ def find_collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAS
     bytes. A null lang is ``und``; null and empty texts have no words; repeated rows count again.
     """
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    surveyed = stored(_survey(rows, least, filter_bits), "survey")
+    surveyed = stored(_survey(rows, range(1, 3), [], least, filter_bits), "survey")
     words = surveyed.where("chunk is null").groupBy("lang").agg(F.sum("n").alias("n"))
     ranges = 1 + (words.agg(F.sum("n")).first()[0] or 0) // range_words
-    counted = _count(rows, _maybe_frequent(surveyed, least, filter_bits), longest, ranges)
+    sieves = [_maybe_frequent(surveyed, least, filter_bits)]
+    if longest > 2:
+        sieves.append(_maybe_frequent(_survey(rows, range(3, longest + 1), sieves, least, filter_bits), least, filter_bits))
+    counted = _count(rows, sieves, longest, ranges)
 
     def unite(table: pa.Table) -> pa.Table:
         united = count_automaton.union((pickle.loads(x.as_py()) for x in table.column("automaton")), least)
@@ -213,6 +235,10 @@ def find_collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAS
     inside = whole.where("words > 2 and k = words - 1 and l = a").select("lang", F.col("first").alias("phrase")).union(
         whole.where("words > 2 and k = 1 and r = a").select("lang", F.col("rest").alias("phrase")))
     scored = whole.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(_score().alias("score"), "k", "l", "r")).alias("cut"))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return scored.join(inside, ["lang", "phrase"], "left_anti").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+    order = F.desc("cut.score"), F.desc("a"), F.asc("phrase")
+    # Ranked in parts first, so that no task gets all phrases of a language.
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(_RANKED_PARTS))).orderBy(*order)
+    left = scored.join(inside, ["lang", "phrase"], "left_anti").withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
+    best = Window.partitionBy("lang").orderBy(*order)
+    return left.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
