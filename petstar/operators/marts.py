@@ -15,6 +15,8 @@ thus weighs by its number of sales exactly as a mean over enriched rows does.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +35,15 @@ def _weighted_mean(value: Column, n: Column) -> Column:
 
 
 def _per_id(sales: DataFrame, *ids: str) -> DataFrame:
+    """Totals of the sales of each combination of ``ids``; such totals themselves are taken as they are."""
+    if "_n" in sales.columns:
+        return sales
     return sales.groupBy(*ids).agg(
         F.sum("sale_quantity").alias("_qty"),
         F.sum("sale_total_price").alias("_rev"),
         F.count(F.lit(1)).alias("_n"),
         F.count("sale_total_price").alias("_n_price"),
+        F.count("sale_quantity").alias("_n_qty"),
     )
 
 
@@ -152,19 +158,69 @@ REVENUE_COLUMN = {
 }
 
 
-def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All six marts from star tables keyed sales, customer, product, store, supplier, date."""
-    sales = star["sales"]
+def build_marts(star: dict[str, DataFrame], totals: dict[tuple[str, ...], DataFrame] | None = None) -> dict[str, DataFrame]:
+    """All six marts from star tables keyed sales, customer, product, store, supplier, date.
+
+    With ``totals`` (see ``totals_by_id``) the sales are not needed.
+    """
+    def sales(mart: str) -> DataFrame:
+        return star["sales"] if totals is None else totals[MART_IDS[mart]]
+
     return {
-        "mart_product_sales": mart_product_sales(sales, star["product"]),
-        "mart_customer_sales": mart_customer_sales(sales, star["customer"]),
-        "mart_time_sales": mart_time_sales(sales, star["date"]),
-        "mart_store_sales": mart_store_sales(sales, star["store"]),
-        "mart_supplier_sales": mart_supplier_sales(sales, star["supplier"], star["product"]),
-        "mart_product_quality": mart_product_quality(sales, star["product"]),
+        "mart_product_sales": mart_product_sales(sales("mart_product_sales"), star["product"]),
+        "mart_customer_sales": mart_customer_sales(sales("mart_customer_sales"), star["customer"]),
+        "mart_time_sales": mart_time_sales(sales("mart_time_sales"), star["date"]),
+        "mart_store_sales": mart_store_sales(sales("mart_store_sales"), star["store"]),
+        "mart_supplier_sales": mart_supplier_sales(sales("mart_supplier_sales"), star["supplier"], star["product"]),
+        "mart_product_quality": mart_product_quality(sales("mart_product_quality"), star["product"]),
     }
 
 
+# Ids whose totals each mart is made from, and the columns that form its groups.
+MART_IDS = {
+    "mart_product_sales": ("product_id",), "mart_customer_sales": ("customer_id",), "mart_time_sales": ("date_id",),
+    "mart_store_sales": ("store_id",), "mart_supplier_sales": ("supplier_id", "product_id"), "mart_product_quality": ("product_id",),
+}
+MART_KEYS = {
+    "mart_product_sales": ("product_name", "product_category"), "mart_customer_sales": ("customer_name", "customer_country"),
+    "mart_time_sales": ("year", "month"), "mart_store_sales": ("store_name", "store_city", "store_country"),
+    "mart_supplier_sales": ("supplier_name", "supplier_country"), "mart_product_quality": ("product_name", "product_category"),
+}
+
+
+def totals_by_id(sales: DataFrame) -> dict[tuple[str, ...], DataFrame]:
+    """The totals that all marts can be made from, by the ids that they are for. They are small, and can be changed later."""
+    return {ids: _per_id(sales, *ids) for ids in set(MART_IDS.values())}
+
+
+def changed_totals(changes: DataFrame) -> dict[tuple[str, ...], DataFrame]:
+    """What ``changes`` add to the totals: sales with a column ``change``, 1 for each added and -1 for each removed.
+
+    A corrected sale is removed as it was and added as it is.
+    """
+    sign = F.col("change").cast("long")
+    return {ids: changes.groupBy(*ids).agg(
+        F.sum(F.col("sale_quantity") * sign).alias("_qty"), F.sum(F.col("sale_total_price") * sign).alias("_rev"), F.sum(sign).alias("_n"),
+        F.coalesce(F.sum(F.when(F.col("sale_total_price").isNotNull(), sign)), F.lit(0)).alias("_n_price"),
+        F.coalesce(F.sum(F.when(F.col("sale_quantity").isNotNull(), sign)), F.lit(0)).alias("_n_qty")) for ids in set(MART_IDS.values())}
+
+
+def add_up(totals: DataFrame, ids: tuple[str, ...]) -> DataFrame:
+    """One row for each combination of ``ids`` from ``totals`` and what changes added to them; those without sales left disappear."""
+    summed = totals.groupBy(*ids).agg(*[F.sum(c).alias(c) for c in ("_qty", "_rev", "_n", "_n_price", "_n_qty")]).where("_n > 0")
+    return summed.withColumns({"_qty": F.when(F.col("_n_qty") > 0, F.col("_qty")), "_rev": F.when(F.col("_n_price") > 0, F.col("_rev"))})
+
+
+def mart_summary(marts: dict[str, DataFrame]) -> DataFrame:
+    """Revenue and average of every group of all marts, its keys as a list of texts."""
+    parts = []
+    for name, mart in marts.items():
+        average = next(c for c in mart.columns if c.startswith("avg_"))
+        parts.append(mart.select(F.lit(name).alias("mart_name"), F.array(*[F.col(k).cast("string") for k in MART_KEYS[name]]).alias("group_key"),
+                                 F.col(REVENUE_COLUMN[name]).alias("revenue"), F.col(average).alias("average")))
+    return reduce(DataFrame.unionAll, parts)
+
+
 # Reference SQL over the star snapshot tables ``star_*``: each mart as a plain
 # GROUP BY over the sales rows joined to their dimension. The mean of values
 # that all agree is stated as that value, which a running sum can miss by ulps.

@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from petstar.operators import marts as M
 from petstar.operators import reports as R
+from petstar.operators import versions as V
 from petstar.operators.fact import build_fact
 from petstar.operators.marts import build_marts
 from petstar.operators.star import build_dims
 from petstar.plans.concurrent import run_together
-from petstar.schema import MART_TABLES, STAR_TABLES
+from petstar.schema import KEYED_DIMS, MART_TABLES, STAR_TABLES
 from petstar.sources.catalog import TableStore, row_counts
 from petstar.sources.csv_files import load_csv_folder
 
@@ -93,6 +95,37 @@ def csv_to_marts(spark, csv_root: str, store: TableStore) -> DataFrame:
     return row_counts({"mock_data": raw}).unionAll(run_etl(raw, store))
 
 
+def _totals_table(ids: tuple[str, ...]) -> str:
+    return "totals_by_" + "_".join(ids)
+
+
+def store_totals(star: dict[str, DataFrame], store: TableStore) -> dict[str, DataFrame]:
+    """Store the totals of all sales that later changes are added to, and the marts made from them."""
+    totals = M.totals_by_id(star["sales"])
+    kept = write_all(store, {_totals_table(ids): t for ids, t in totals.items()})
+    return write_all(store, M.build_marts(star, {ids: kept[_totals_table(ids)] for ids in totals}))
+
+
+def change_marts(star: dict[str, DataFrame], changes: DataFrame, store: TableStore, batch: str) -> dict[str, DataFrame]:
+    """Update the marts in ``store`` by ``changes`` (see ``changed_totals``), without reading other sales.
+
+    ``star`` gives the dimensions; ``store_totals`` must have run before. A ``batch`` counts once, so a run that was
+    stopped can start again.
+    """
+    added = M.changed_totals(changes)
+    totals = run_together({ids: (lambda ids=ids: store.append(_totals_table(ids), added[ids], batch)) for ids in added})
+    return write_all(store, M.build_marts(star, {ids: M.add_up(t, ids) for ids, t in totals.items()}))
+
+
+def write_star_with_history(raw: DataFrame, store: TableStore) -> DataFrame:
+    """Write the five keyed dimensions with a row for each version, and the sales that point at them; returns the versions."""
+    days = write_all(store, {f"{spec.name}_days": V.member_days(raw, spec) for spec in KEYED_DIMS})
+    days = {spec.name: days[f"{spec.name}_days"] for spec in KEYED_DIMS}
+    versions = run_together({spec.name: (lambda spec=spec: store.write(spec.name, V.member_versions(days[spec.name], spec))) for spec in KEYED_DIMS})
+    store.write("fact_sales", V.sales_with_versions(raw, days, versions))
+    return V.list_versions(versions)
+
+
 def append_delivery(spark, csv_root: str, store: TableStore, delivery: str) -> DataFrame:
     """Add the files under ``csv_root`` to the loaded raw table, then rebuild star and marts in place of the old ones.
 

@@ -11,7 +11,7 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petstar.operators import baskets
+from petstar.operators import baskets, namesakes, periods
 from petstar.operators import checks as C
 from petstar.operators import dims as D
 from petstar.operators import enrich as E
@@ -157,6 +157,20 @@ def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.related_products(read_table(spark, data_dir, "star_sales"))
 
 
+def mistyped_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return namesakes.mistyped_customers(read_raw(spark, data_dir))
+
+
+def period_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of each day's customers, and count those of all spans of months from the summaries."""
+    s = read_star(spark, data_dir)
+    return periods.period_customers(target_store(spark, "periods", data_dir).write("daily_customers", periods.daily_customers(s["sales"], s["date"])))
+
+
+def star_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.write_star_with_history(read_raw(spark, data_dir), target_store(spark, "history", data_dir))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.product_price_history(read_raw(spark, data_dir))
 

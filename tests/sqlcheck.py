@@ -33,7 +33,7 @@ def _row_same(r1, r2) -> bool:
 
 
 def _sort_key(row):
-    return tuple((v is None, round(v, 6) if isinstance(v, float) else v) for v in row)
+    return tuple((v is None, round(v, 6) if isinstance(v, float) else _sort_key(v) if isinstance(v, list) else v) for v in row)
 
 
 def compare(df, data_dir: str, sql: str, ordered: bool = False) -> list[str]:
