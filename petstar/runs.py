@@ -11,7 +11,7 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petstar.operators import baskets, namesakes, periods
+from petstar.operators import baskets, cube, namesakes, periods
 from petstar.operators import checks as C
 from petstar.operators import dims as D
 from petstar.operators import enrich as E
@@ -171,6 +171,10 @@ def star_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.write_star_with_history(read_raw(spark, data_dir), target_store(spark, "history", data_dir))
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube.sales_cube(read_star(spark, data_dir))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.product_price_history(read_raw(spark, data_dir))
 
