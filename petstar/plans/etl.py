@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from petstar.operators import marts as M
 from petstar.operators import reports as R
 from petstar.operators import versions as V
+from petstar.operators.erasure import erase_customers as erase_from
 from petstar.operators.fact import build_fact
 from petstar.operators.marts import build_marts
 from petstar.operators.star import build_dims
@@ -150,6 +151,20 @@ def append_delivery(spark, csv_root: str, store: TableStore, delivery: str) -> D
     return before.join(after, "table_name")
 
 
+def erase_customers(store: TableStore, requests: DataFrame) -> DataFrame:
+    """Erase the customers of ``requests`` (see ``erasure.erase_customers``) from all tables of ``store``; returns the raw table.
+
+    Star and marts are built again from the changed ``mock_data``; other tables with addresses, such as rows set
+    aside, are changed themselves. No earlier version of any table stays on disk. A run that was stopped can start again.
+    """
+    built = {*STAR_TABLES, *MART_TABLES}
+    names = [t.table_name for t in store.tables().collect()]
+    write_all(store, {t: erase_from(store.read(t), requests) for t in names if t not in built and "customer_email" in store.read(t).columns})
+    run_etl(store.read("mock_data"), store)
+    run_together({t: (lambda t=t: store.forget_previous(t)) for t in {*names, *built}})
+    return store.read("mock_data")
+
+
 # Reference SQL of the jobs' row-count reports, over the raw table ``mock_data``
 # and the star snapshot tables ``star_*``, built from each table's own SQL.
 def _counts_sql(tables: dict[str, str], name_col: str = "table_name") -> str:

@@ -11,7 +11,7 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petstar.operators import baskets, cube, namesakes, periods
+from petstar.operators import baskets, cube, forecast, namesakes, periods
 from petstar.operators import checks as C
 from petstar.operators import dims as D
 from petstar.operators import enrich as E
@@ -157,6 +157,15 @@ def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.related_products(read_table(spark, data_dir, "star_sales"))
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and true quantity of each product in the latest month; writes the forecast for the month after it as ``next_month``."""
+    s, store = read_star(spark, data_dir), target_store(spark, "forecast", data_dir)
+    monthly = store.write("monthly_quantities", forecast.monthly_quantities(s["sales"], s["date"]))
+    latest, following = forecast.latest_and_next(monthly)
+    store.write("next_month", following)
+    return latest
+
+
 def mistyped_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return namesakes.mistyped_customers(read_raw(spark, data_dir))
 

@@ -59,6 +59,12 @@ class TableStore:
         self._show(table, self.spark.read.parquet(self._folder(table, version)).schema)
         return self.read(table)
 
+    def forget_previous(self, table: str) -> None:
+        """Leave only the present rows of ``table`` on disk: what the version before held is overwritten by an empty table."""
+        other = self._folder(table, self._version(table) + 1)
+        if files.names(self.spark, other):
+            self.read(table).limit(0).write.mode("overwrite").parquet(other)
+
     def append(self, table: str, df: DataFrame, batch: str) -> DataFrame:
         """Add the rows of ``df`` to the table, made if need be, once for each name of a ``batch``.
 
