@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 def known_terms(weight: str) -> tuple[str, ...]:
-    """The strict or soft words of all categories in ``url_terms.txt``."""
+    """The strict or soft terms of all categories in ``url_terms.txt``; forms of one word are joined by a slash."""
     lines = resources.files("petstar.llm").joinpath("url_terms.txt").read_text(encoding="utf-8").splitlines()
     return tuple(word for line in lines if line.split()[1:2] == [weight] for word in line.split()[2:])
 
@@ -26,7 +26,7 @@ def known_terms(weight: str) -> tuple[str, ...]:
 STRICT_TERMS = known_terms("strict")
 #: Words that are a hint; each may also stand in a good address.
 SOFT_TERMS = known_terms("soft")
-#: Different soft words that block an address.
+#: Different soft words that block an address; forms of one word count once.
 SOFT_LIMIT = 2
 
 #: Verdicts by host and path prefix; a rule holds for the host's subdomains too.
@@ -34,11 +34,15 @@ Rules = Mapping[str, str]
 
 
 def vocabulary(strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS) -> ahocorasick.Automaton:
-    """An automaton that finds all terms in one pass over an address."""
+    """An automaton that finds all terms in one pass over an address: each form with its term and whether that is strict.
+
+    A term may be several forms of a word, joined by a slash, such as ``win/wins/winner``.
+    """
     found = ahocorasick.Automaton()
     for terms, is_strict in ((soft, False), (strict, True)):
         for term in terms:
-            found.add_word(term.lower(), (term.lower(), is_strict))
+            for form in term.lower().split("/"):
+                found.add_word(form, (form, term, is_strict))
     found.make_automaton()
     return found
 
@@ -50,8 +54,8 @@ def is_listed(address: str, terms: ahocorasick.Automaton, soft_limit: int = SOFT
     """
     address = address.lower()
     soft = set()
-    for last, (term, strict) in terms.iter(address):
-        before, after = address[last - len(term):last - len(term) + 1] if last >= len(term) else "", address[last + 1:last + 2]
+    for last, (form, term, strict) in terms.iter(address):
+        before, after = address[last - len(form):last - len(form) + 1] if last >= len(form) else "", address[last + 1:last + 2]
         if not any(c.isascii() and c.isalnum() for c in (before, after)):
             if strict:
                 return True

@@ -233,6 +233,24 @@ def test_urls(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()} == want
 
 
+def test_addresses_are_judged_by_words_in_any_form():
+    terms = url_filter.vocabulary()
+    good = ["https://news.test/winners/how-to-win", "https://safe.test/hacker/how-to-hack", "https://mail.test/stop-spam", "https://help.test/remove-malware",
+            "https://health.test/drugs/xanax", "https://school.test/adult-education", "https://essex.test/middlesex", "https://a.test/free", ""]
+    bad = ["https://spam-farm.test/", "https://a.test/free-poker-bonus", "https://porn.test", "https://x.test/?q=buy-viagra", "https://a.test/cheap-pills"]
+    assert [a for a in good if url_filter.is_listed(a, terms)] == [] and [a for a in bad if not url_filter.is_listed(a, terms)] == []
+
+
+def test_addresses_equal_a_search_word_by_word():
+    rng = random.Random(8)
+    strict, soft = ["ab", "b-b/b-bs"], ["a/as", "b", "c-a/c"]
+    terms = url_filter.vocabulary(strict, soft)
+    for _ in range(3000):
+        address = "".join(rng.choices("abcs-/.é", k=rng.randint(0, 9)))
+        found = [{t for t in group if any(re.search(f"(?<![a-z0-9]){f}(?![a-z0-9])", address) for f in t.split("/"))} for group in (strict, soft)]
+        assert url_filter.is_listed(address, terms) == bool(found[0] or len(found[1]) >= 2), address
+
+
 def test_licences(spark):
     notice, longer = "Licensed under the Apache License, Version 2.0.", "released  UNDER the MIT license"
     rows = [(1, f"Some prose here.\n{notice}\nMore of it."), (2, f"{longer}\n{notice}"), (3, f"It is {notice} and this goes on and on for long"),
