@@ -10,21 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from petstar.llm.graph import stored
+
 #: Turn numbers that are handled together; a longer conversation is shared among tasks, and rendered in parts.
 PART_TURNS = 500
 _HASHES = ("first_hash", "second_hash")
 
 
+def _numbered(turns: DataFrame, part_turns: int) -> DataFrame:
+    """``turns`` with whole turn numbers, a null one as -1, and the part of the conversation that each belongs to."""
+    rows = turns.select("conv_id", F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), "role", "text")
+    return rows.withColumn("part", F.floor(F.col("turn") / part_turns))
+
+
 def prefix_hashes(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """``turns`` (conv_id, turn, role, text) with the part of each turn and two 64-bit hashes of all turns up to it.
+    """conv_id, turn and part of each of ``turns`` (conv_id, turn, role, text), with two 64-bit hashes of all turns up to it.
 
     Equal rows count once. Different rows of one turn number belong together. A null turn number comes
     first, as -1; a null role or text differs from an empty one.
     """
-    rows = turns.select("conv_id", F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), "role", "text").distinct()
-    rows = rows.withColumn("part", F.floor(F.col("turn") / part_turns))
     marks = [F.struct(F.col("role").isNull(), F.col("text").isNull(), F.lit(salt)) for salt in (1, 2)]
-    rows = rows.withColumns({h: F.xxhash64(mark, "turn", "role", "text") for h, mark in zip(_HASHES, marks)})
+    # The hashes stand for the texts from here on, which are not shuffled.
+    rows = _numbered(turns, part_turns).select(
+        "conv_id", "turn", "part", *(F.xxhash64(mark, "turn", "role", "text").alias(h) for h, mark in zip(_HASHES, marks))).distinct()
     # Rolling within a part first, then on from all parts before it.
     parts = rows.groupBy("conv_id", "part").agg(*(F.bit_xor(h).alias(h) for h in _HASHES))
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -33,7 +41,7 @@ def prefix_hashes(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     so_far = Window.partitionBy("conv_id", "part").orderBy("turn")
     rolled = rows.withColumns({h: F.bit_xor(h).over(so_far) for h in _HASHES}).join(
         parts, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("part") == F.col("_part")))
-    return rolled.select("conv_id", "turn", "role", "text", "part",
+    return rolled.select("conv_id", "turn", "part",
                          *(F.col(h).bitwiseXOR(F.col(f"{h}_before")).alias(h) for h in _HASHES))
 
 
@@ -62,10 +70,10 @@ def render_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
     ``part`` counts from 0; only a conversation of many turns has several, so that no row grows
     without bound. ``n_turns`` is that of the whole conversation. An empty table gives no rows.
     """
-    hashed = prefix_hashes(turns, part_turns)
-    kept = maximal_conversations(hashed).withColumnRenamed("conv_id", "_conv")
-    chosen = hashed.join(kept, F.col("conv_id").eqNullSafe(F.col("_conv")))
-    said = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    # Several steps read the hashes, so they are stored.
+    kept = maximal_conversations(stored(prefix_hashes(turns, part_turns), "turn-hashes")).withColumnRenamed("conv_id", "_conv")
+    chosen = _numbered(turns, part_turns).join(kept, F.col("conv_id").eqNullSafe(F.col("_conv")))
+    said = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
     lines = F.transform(said, lambda t: render_turn(t["role"], t["text"]))
     parts = chosen.groupBy("conv_id", "part", "n_turns").agg(F.concat_ws("", lines).alias("text"))
     in_order = Window.partitionBy("conv_id").orderBy("part")
