@@ -2,8 +2,8 @@
 
 Each check is one aggregation (or a few, one per dimension) with map-side
 partial aggregation, so its shuffle carries a handful of rows per task or one
-row per group, never the raw rows themselves, except where exactness needs the
-whole row (exact repeats, quarantine).
+row per group, never the raw rows themselves, except where rows are set aside
+whole (quarantine).
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petstar.functions.convert import converters, to_sale_date
+from petstar.functions.row_hash import row_hashes
 from petstar.functions.sql_text import typed_sql
 from petstar.functions.totals import stable_sum, sum_sql
 from petstar.operators.dims import typed
@@ -52,8 +53,8 @@ def conversion_errors(raw: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(raw: DataFrame) -> DataFrame:
-    """Total, distinct and repeated rows, all 50 columns compared exactly."""
-    per_row = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    """Total, distinct and repeated rows by all 50 columns, each row standing as 128 bits of hashes."""
+    per_row = raw.groupBy(*row_hashes(RAW_COLUMNS)).agg(F.count(F.lit(1)).alias("n"))
     return per_row.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -83,14 +84,15 @@ def unresolved_keys(raw: DataFrame) -> DataFrame:
 
 
 def unreachable_members(raw: DataFrame) -> DataFrame:
-    """Per dimension, members with a null natural-key part (date: the null-date row)."""
+    """Per dimension, members with a null natural-key part (date: the null-date row), from one pass over the rows."""
     keys = {spec.short: [F.col(k) for k in spec.keys] for spec in KEYED_DIMS}
-    keys["date"] = [to_sale_date("sale_date").alias("full_date")]
-    parts = [raw.where(_unmatchable(d)).select(*keys[d]).distinct()
-             .agg(F.count(F.lit(1)).alias("unreachable_rows"))
-             .select(F.lit(d).alias("dimension"), "unreachable_rows")
-             for d in DIMENSIONS]
-    return reduce(DataFrame.unionAll, parts)
+    keys["date"] = [F.lit(None).cast("string")]
+    found = F.array_compact(F.array(*[F.when(_unmatchable(d), F.struct(F.lit(d).alias("dimension"), F.array(*keys[d]).alias("key")))
+                                      for d in DIMENSIONS]))
+    members = raw.select(F.explode(found).alias("m")).select("m.*").distinct()
+    totals = members.agg(*[F.count(F.when(F.col("dimension") == d, 1)).alias(d) for d in DIMENSIONS])
+    rows = _rows([(d, [F.col(d)]) for d in DIMENSIONS], ["dimension", "unreachable_rows"])
+    return totals.select(F.explode(rows).alias("r")).select("r.*")
 
 
 def _key_conflicts(raw: DataFrame, spec: DimSpec) -> DataFrame:
