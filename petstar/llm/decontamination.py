@@ -1,14 +1,14 @@
 """Finding passages of evaluation benchmarks in training documents.
 
 A benchmark item is known by its windows of consecutive words (letters and digits, without
-case). Their hashes go to every executor as one small sorted array; each document is scanned
+case). Their hashes go to every executor as sorted arrays; each document is scanned
 once, window by window, and every hit is compared word for word before it counts.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,28 +34,41 @@ def _written(words: Words, at: int, n: int) -> bytes:
 
 @dataclass
 class Windows:
-    """Distinct windows of benchmark items: by length, their sorted hashes; by hash, their text and items."""
+    """Windows of benchmark items: for each length their sorted hashes, and beside them the places of their first words.
 
+    The words stay where they are in the items' texts, so that the whole takes a few times the memory of these.
+    """
+
+    words: Words
+    ids: list[str]
     hashes: dict[int, np.ndarray]
+    places: dict[int, np.ndarray]
     maybe: dict[int, np.ndarray]
-    items: dict[int, dict[bytes, list[str]]]
+
+    def items(self, n: int, found: int) -> dict[bytes, set[str]]:
+        """Items by the text of their window, for the windows of ``n`` words with the hash ``found``."""
+        low, high = np.searchsorted(self.hashes[n], np.uint64(found), "left"), np.searchsorted(self.hashes[n], np.uint64(found), "right")
+        places = self.places[n][low:high]
+        texts: dict[bytes, set[str]] = defaultdict(set)
+        for place, item in zip(places.tolist(), self.words.text_of(places).tolist()):
+            texts[_written(self.words, place, n)].add(self.ids[item])
+        return texts
 
 
 def item_windows(items: list[tuple[object, str | None]], window: int = WINDOW) -> Windows:
     """Windows of (item_id, text) pairs; an item without words has none."""
     words = hash_words(pa.array([text for _, text in items], pa.string()), PUNCTUATION, lower=True)
-    found: dict[int, dict[int, dict[bytes, set[str]]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
+    known = Windows(replace(words, hashes=np.empty(0, np.uint64)), [str(i) for i, _ in items], {}, {}, {})
     for n in sorted({min(window, int(c)) for c in words.counts if c}):
         hashes, at = words.windows(n)
-        for h, a, i in zip(hashes.tolist(), at.tolist(), words.text_of(at).tolist()):
-            if n == window or words.counts[i] == n:
-                found[n][h][_written(words, a, n)].add(str(items[i][0]))
-    hashes = {n: np.array(sorted(x), np.uint64) for n, x in found.items()}
-    maybe = {n: np.zeros(1 << _FILTER_BITS, bool) for n in hashes}
-    for n, h in hashes.items():
-        maybe[n][h >> np.uint64(64 - _FILTER_BITS)] = True
-    return Windows(hashes, maybe, {h: {t: sorted(ids) for t, ids in texts.items()}
-                                   for by_hash in found.values() for h, texts in by_hash.items()})
+        if n < window:
+            whole = words.counts[words.text_of(at)] == n
+            hashes, at = hashes[whole], at[whole]
+        order = np.argsort(hashes, kind="stable")
+        known.hashes[n], known.places[n] = hashes[order], at[order]
+        known.maybe[n] = np.zeros(1 << _FILTER_BITS, bool)
+        known.maybe[n][hashes >> np.uint64(64 - _FILTER_BITS)] = True
+    return known
 
 
 def _scan(known: Windows, text: pa.Array, spans: pa.Array | None, items: pa.Array | None) -> list[pa.Array]:
@@ -74,8 +87,9 @@ def _scan(known: Windows, text: pa.Array, spans: pa.Array | None, items: pa.Arra
         found, at = found[likely], at[likely]
         exact = hashes[np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)] == found
         found, at = found[exact], at[exact]
+        texts = {h: known.items(n, h) for h in set(found.tolist())}
         for h, a, i in zip(found.tolist(), at.tolist(), words.text_of(at).tolist()):
-            if ids := known.items[h].get(_written(words, a, n)):
+            if ids := texts[h].get(_written(words, a, n)):
                 a -= int(words.first[i])
                 hits[i].append((a, a + n))
                 names[i].update(ids)

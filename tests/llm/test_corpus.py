@@ -1,6 +1,7 @@
 """Corpus operators against plain re-computations over small rows; every text is made up for the test."""
 
 import os
+import pickle
 import random
 import re
 import textwrap
@@ -233,6 +234,13 @@ def test_urls(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()} == want
 
 
+def test_memory_of_benchmark_windows_follows_the_text():
+    rng = random.Random(6)
+    for size in (1, 10):
+        items = [(i, " ".join(rng.choices([f"w{n}" for n in range(9000)], k=rng.choice((5, 200))))) for i in range(500 * size)]
+        assert len(pickle.dumps(decontamination.item_windows(items))) < 9 * sum(len(t) for _, t in items) + (2 << 20)
+
+
 def test_addresses_are_judged_by_words_in_any_form():
     terms = url_filter.vocabulary()
     good = ["https://news.test/winners/how-to-win", "https://safe.test/hacker/how-to-hack", "https://mail.test/stop-spam", "https://help.test/remove-malware",
