@@ -108,7 +108,8 @@ def near_words(counts: DataFrame) -> DataFrame:
                                               pa.array(shorter)], ["key", "word", "n", "shorter"])
 
     signed = counts.select("word", "n").mapInArrow(sign, "key long, word string, n long, shorter boolean")
-    left, right = signed.where("shorter").alias("a"), signed.alias("b")
+    # A word has many signatures, so their table is far larger than the one of words that Spark judges its size by.
+    left, right = signed.where("shorter").alias("a"), signed.hint("merge").alias("b")
     pairs = left.join(right, "key").where(
         F.expr("(NOT b.shorter OR a.word < b.word) AND levenshtein(a.word, b.word, 1) = 1")).select(
         F.struct("a.word", "a.n").alias("a"), F.struct("b.word", "b.n").alias("b")).distinct()
@@ -123,19 +124,20 @@ def group_variants(counts: DataFrame, ratio: int = FORM_RATIO) -> DataFrame:
     least ``ratio`` times as common; else null. root is what forms lead to from the word in the end, or the
     word itself. n_near is the number of near words, form_n the form's n. An empty table gives an empty one.
     ``counts`` must hold each word once, and ``ratio`` be 2 or more, so that forms never lead in a circle.
+    Tables of words are joined by shuffles at any size: compressed files look small enough to send whole, but are not.
     """
     counts = stored(counts, "words")
     best = near_words(counts).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    found = stored(counts.join(best, "word", "left").withColumn("form", F.when(-F.col("best.less") >= ratio * F.col("n"), F.col("best.near"))).select(
+    found = stored(counts.join(best.hint("merge"), "word", "left").withColumn("form", F.when(-F.col("best.less") >= ratio * F.col("n"), F.col("best.near"))).select(
         "word", "form", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(F.col("form").isNotNull(), -F.col("best.less")).alias("form_n")), "variants")
     # Each round doubles how far a root looks ahead.
     roots = found.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = stored(roots.join(ahead, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "roots")
+        roots = stored(roots.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "roots")
         if roots.where("moved").isEmpty():
             break
         roots = roots.drop("moved")
-    return found.join(roots.drop("moved"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.drop("moved").hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -50,3 +50,11 @@ def test_words_are_counted_over_all_texts(spark):
     docs = spark.createDataFrame([(t, "mine") for t in texts], "text string, word string")
     assert {r.word: r.n for r in spelling.count_words(docs).collect()} == {"garden": 7, "gardenÿ": 3}
     assert spelling.group_variants(spelling.count_words(docs.limit(0))).collect() == []
+
+
+def test_no_table_of_words_is_sent_whole_to_every_task(spark, capsys):
+    counts = spark.createDataFrame([("garden", 5), ("gardem", 3)], "word string, n long")
+    for found in (spelling.near_words(counts), spelling.group_variants(counts)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
