@@ -31,10 +31,17 @@ TOP = 2_000
 #: What no phrase runs across.
 _BREAKS = byte_class((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _SEPARATORS = _BREAKS | byte_class((0x09, 0x09), (0x20, 0x20))
-#: Hashed counts of a task. More of them let fewer rare phrases pass, which costs time but changes no result.
-#: Most rare ones are caught while there are fewer words than ``LEAST_COUNT`` for each hashed count.
-FILTER_BITS = 23
+#: Hashed counts of a task, as a power of two: they grow with the corpus up to the second number, which takes 256 MB of a task.
+#: More of them let fewer rare phrases pass, which saves time but changes no result.
+FILTER_BITS = 23, 27
+#: Bytes of text, as a power of two, for each hashed count.
+_TEXT_BITS = 7
 _CHUNK_BITS = 16
+#: Hashes counted at once, and chunks of counts handed on together.
+_BLOCK = 1 << 15
+_HANDED_ON = 64
+#: Bytes of text whose phrases are counted at once: all known phrases are gone through for each part.
+_PART_BYTES = 4 << 20
 #: Words of the corpus for each range of phrases, which one task unites.
 RANGE_WORDS = 10_000_000
 #: Different phrases that a task keeps before it hands on an automaton.
@@ -62,6 +69,12 @@ def _ngrams(part: pa.RecordBatch, longest: int) -> tuple[Words, np.ndarray, list
     return words, goes_on, found
 
 
+def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set in ``sieve``."""
+    place = hashes >> np.uint64(62 - len(sieve).bit_length())
+    return (sieve[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8)) & 1 == 1
+
+
 def _not_rare(goes_on: np.ndarray, hashes: list[np.ndarray], sieves: list[np.ndarray]) -> list[np.ndarray]:
     """For n = 1, 2 ... the words where an n-gram begins that is not known to be rare.
 
@@ -75,50 +88,62 @@ def _not_rare(goes_on: np.ndarray, hashes: list[np.ndarray], sieves: list[np.nda
         else:
             may = goes_on if n == 2 else np.ones(len(hashed), bool)
         if len(sieves) > (n > 2):
-            sieve = sieves[n > 2]
             may = may.copy()
-            may[may] = sieve[hashed[may] >> np.uint64(65 - len(sieve).bit_length())]
+            may[may] = _passes(sieves[n > 2], hashed[may])
         found.append(np.flatnonzero(may))
     return found
 
 
 def _survey(docs: DataFrame, lengths: range, sieves: list[np.ndarray], least: int, bits: int) -> DataFrame:
     """Of each task, the number of words by lang, and chunks of hashed counts of n-grams, none above ``least``."""
+    shared = docs.sparkSession.sparkContext.broadcast(sieves)
+
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, total = np.zeros(1 << bits, np.uint32), defaultdict(int)
-        for part in (p for b in batches for p in slices(b)):
+        # Counts are cut down to ``least`` after each block, so small numbers hold them.
+        counts, total = np.zeros(1 << bits, np.uint16 if least < _BLOCK else np.uint32), defaultdict(int)
+        for part in (p for b in batches for p in slices(b, most=_PART_BYTES)):
             words, goes_on, hashes = _ngrams(part, lengths[-1])
             for lang, n in zip(part.column("lang").to_pylist(), words.counts.tolist()):
                 total[lang] += n
-            places = _not_rare(goes_on, hashes, sieves)
+            places = _not_rare(goes_on, hashes, shared.value)
             for n in lengths:
-                np.add.at(counts, (hashes[n - 1][places[n - 1]] >> np.uint64(64 - bits)).astype(np.int64), np.uint32(1))
-        chunks = np.minimum(counts, least).reshape(-1, min(1 << _CHUNK_BITS, 1 << bits))
-        full = np.flatnonzero(chunks.any(axis=1))
-        yield pa.RecordBatch.from_arrays([
-            pa.array([*total, *[None] * len(full)], pa.string()), pa.array([*total.values(), *[None] * len(full)], pa.int64()),
-            pa.array([*[None] * len(total), *full.tolist()], pa.int32()),
-            pa.array([*[None] * len(total), *(chunks[k].astype(np.min_scalar_type(least)).tobytes() for k in full)], pa.binary())],
-            ["lang", "n", "chunk", "counts"])
+                cells = (hashes[n - 1][places[n - 1]] >> np.uint64(64 - bits)).astype(np.int64)
+                for block in (cells[i:i + _BLOCK] for i in range(0, len(cells), _BLOCK)):
+                    np.add.at(counts, block, counts.dtype.type(1))
+                    counts[block] = np.minimum(counts[block], least)
+        yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64()),
+                                          pa.nulls(len(total), pa.int32()), pa.nulls(len(total), pa.binary())], ["lang", "n", "chunk", "counts"])
+        chunks = counts.reshape(-1, min(1 << _CHUNK_BITS, 1 << bits))
+        full = np.flatnonzero(chunks.any(axis=1)).tolist()
+        for some in (full[i:i + _HANDED_ON] for i in range(0, len(full), _HANDED_ON)):
+            yield pa.RecordBatch.from_arrays([
+                pa.nulls(len(some), pa.string()), pa.nulls(len(some), pa.int64()), pa.array(some, pa.int32()),
+                pa.array([chunks[k].astype(np.min_scalar_type(least)).tobytes() for k in some], pa.binary())], ["lang", "n", "chunk", "counts"])
 
     return docs.mapInArrow(survey, "lang string, n long, chunk int, counts binary")
 
 
 def _maybe_frequent(surveyed: DataFrame, least: int, bits: int) -> np.ndarray:
-    """For each hash, whether words or pairs with it occur ``least`` times in all."""
+    """A bit for each hash: whether words or pairs with it occur ``least`` times in all."""
     def add(table: pa.Table) -> pa.Table:
         total = 0
         for counts in table.column("counts"):
             total = total + np.frombuffer(counts.as_buffer(), np.min_scalar_type(least)).astype(np.uint64)
         return pa.table({"chunk": table.column("chunk")[:1], "often": pa.array([np.packbits(total >= least).tobytes()], pa.binary())})
 
-    often = np.zeros((max(1, 1 << bits - _CHUNK_BITS) if bits > _CHUNK_BITS else 1, min(1 << _CHUNK_BITS, 1 << bits)), bool)
+    often = np.zeros((1 << max(bits - _CHUNK_BITS, 0), 1 << min(bits, _CHUNK_BITS) - 3), np.uint8)
     chunks = surveyed.where("chunk is not null").select("chunk", "counts").groupBy("chunk").applyInArrow(add, "chunk int, often binary")
     for row in chunks.collect():
-        often[row.chunk] = np.unpackbits(np.frombuffer(row.often, np.uint8))[:often.shape[1]]
+        often[row.chunk] = np.frombuffer(row.often, np.uint8)
     return often.ravel()
 
 
+def _bits_for(rows: DataFrame) -> int:
+    """Hashed counts that suit the amount of text, as a power of two."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max(FILTER_BITS[0], (size >> _TEXT_BITS).bit_length()), FILTER_BITS[1])
+
+
 def _range_of(phrase: count_automaton.Phrase, ranges: int) -> int:
     """The range of a phrase, whose first item is its lang: by the hash of that and the next two words."""
     return zlib.crc32(b" ".join(phrase[:3])) * ranges >> 32
@@ -126,7 +151,7 @@ def _range_of(phrase: count_automaton.Phrase, ranges: int) -> int:
 
 def _count(docs: DataFrame, sieves: list[np.ndarray], longest: int, ranges: int) -> DataFrame:
     """Automata of the phrases of each task, cut by range; those that are surely rare are left out."""
-    shared = docs.sparkSession.sparkContext.broadcast([np.packbits(s) for s in sieves])
+    shared = docs.sparkSession.sparkContext.broadcast(sieves)
 
     def automata(phrases: list, counts: np.ndarray) -> pa.RecordBatch:
         cut = defaultdict(list)
@@ -136,12 +161,11 @@ def _count(docs: DataFrame, sieves: list[np.ndarray], longest: int, ranges: int)
             [pickle.dumps(count_automaton.build(items)) for items in cut.values()], pa.binary())], ["range", "automaton"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sieves = [np.unpackbits(s).astype(bool) for s in shared.value]
         known, counts, place, phrases = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), []
-        for part in (p for b in batches for p in slices(b)):
+        for part in (p for b in batches for p in slices(b, most=_PART_BYTES)):
             words, goes_on, hashes = _ngrams(part, longest)
             langs, data = part.column("lang").to_pylist(), words.data.tobytes()
-            at = _not_rare(goes_on, hashes, sieves)
+            at = _not_rare(goes_on, hashes, shared.value)
             size = np.repeat(np.arange(longest), [len(x) for x in at])
             every = np.concatenate([h[x] for h, x in zip(hashes, at)]) + size.astype(np.uint64)
             at = np.concatenate(at)
@@ -154,11 +178,10 @@ def _count(docs: DataFrame, sieves: list[np.ndarray], longest: int, ranges: int)
             begin, end = words.start[at[new]], words.end[at[new] + size[new]]
             # Only blanks and tabs stand between the words of a phrase.
             phrases += [(langs[t].encode(), *data[a:b].lower().split()) for t, a, b in zip(text.tolist(), begin.tolist(), end.tolist())]
-            place = np.append(place, np.arange(len(counts), len(counts) + len(new)))
+            spot = np.searchsorted(known, found[~old])
+            place = np.insert(place, spot, np.arange(len(counts), len(counts) + len(new)))
             counts = np.append(counts, number[~old])
-            known = np.append(known, found[~old])
-            order = np.argsort(known)
-            known, place = known[order], place[order]
+            known = np.insert(known, spot, found[~old])
             if len(known) > _KEPT_PHRASES:
                 yield automata(phrases, counts)
                 known, counts, place, phrases = known[:0], counts[:0], place[:0], []
@@ -203,7 +226,7 @@ def _score() -> Column:
 
 
 def find_collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, top: int = TOP,
-                      filter_bits: int = FILTER_BITS, range_words: int = RANGE_WORDS) -> DataFrame:
+                      filter_bits: int | None = None, range_words: int = RANGE_WORDS) -> DataFrame:
     """The ``top`` phrases of each language of ``docs`` (lang, text), highest score first.
 
     A phrase has 2 to ``longest`` words, without case, between blanks or tabs, none of ``.,;:!?`` or line ends among
@@ -211,8 +234,10 @@ def find_collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAS
     place); l and r are the counts of both parts, n that of all words, and the score is floor(1000 * a * n / (l * r)).
     A phrase that only occurs within one longer phrase is left out. Ties go by a, then by the phrase's
     bytes. A null lang is ``und``; null and empty texts have no words; repeated rows count again.
+    ``filter_bits`` (3 or more) suits the amount of text unless given.
     """
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    filter_bits = filter_bits or _bits_for(rows)
     surveyed = stored(_survey(rows, range(1, 3), [], least, filter_bits), "survey")
     words = surveyed.where("chunk is null").groupBy("lang").agg(F.sum("n").alias("n"))
     ranges = 1 + (words.agg(F.sum("n")).first()[0] or 0) // range_words

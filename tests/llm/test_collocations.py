@@ -42,6 +42,14 @@ def test_phrases_equal_plain_counting(spark, bits):
     assert len(got) == len(set(got))
 
 
+def test_hashed_counts_grow_with_the_text(spark):
+    def bits(size):
+        return collocations._bits_for(spark.range(1).selectExpr(f"repeat('ab ', {size // 3}) AS text").crossJoin(spark.range(640)))
+
+    assert bits(3) == 23
+    assert bits(4_000_000) == 25
+
+
 def test_no_documents(spark):
     assert collocations.find_collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
 
