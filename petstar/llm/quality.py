@@ -120,7 +120,8 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKET
     for each bucket. Without trusted documents all ratios are 0.
     """
     picked = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("_trusted", F.lit(1))
-    known = docs.select("doc_id", "text").join(picked, "doc_id", "left")
+    # Shuffled at any size: the ids of trusted documents grow with the corpus, and would have to fit each task.
+    known = docs.select("doc_id", "text").join(picked.hint("merge"), "doc_id", "left")
     counts = (known.select("_trusted", F.explode_outer(_ngrams(buckets)).alias("bucket"))
               .where("bucket is not null").groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("_trusted").alias("target")).collect())
     corpus, target = sum(r.corpus for r in counts), sum(r.target for r in counts)

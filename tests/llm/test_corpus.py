@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from petstar.llm import (chat, decontamination, licences, ngram_join, packing, quality, queries, sharding, token_files,
-                         toxicity, url_filter)
+                         toxicity, url_filter, words)
 from petstar.llm.tokens import word_encoder
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -198,6 +198,20 @@ def test_quality_counts(docs, texts, empty):
     assert quality.likelihood_ratios(empty, empty, buckets=4) == [0.0] * 4
 
 
+def test_trusted_ids_are_not_sent_whole_to_every_task(spark, monkeypatch, capsys):
+    docs = spark.createDataFrame([(1, "a garden"), (2, "a tree")], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "collect", lambda df: df.explain() or [])
+    quality.likelihood_ratios(docs, docs.where("doc_id = 1"), buckets=4)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_texts_are_hashed_a_megabyte_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"text": ["some words " * 10_000] * 40})
+    parts = list(words.slices(batch))
+    assert sum(p.num_rows for p in parts) == 40 and max(p.num_rows for p in parts) * 110_000 <= 1 << 20
+
+
 def test_likeness_tells_trusted_text_from_junk(spark):
     rows = [(i, " ".join(random.Random(i).choices(["the", "tree", "grows", "slowly"], k=60)) if i % 2 else "$$$ buy ### now " * 20) for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
