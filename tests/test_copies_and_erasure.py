@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
+from petstar.operators import erasure
 from petstar.operators.copies import differing_rows
 from petstar.plans import databases, etl
 from petstar.sources import jdbc
@@ -55,3 +56,14 @@ def test_erased_customers_are_in_no_file(spark, scratch):
         assert store.read("fact_sales").count() == 5 and store.read("mart_time_sales").first().total_sales == 50
     texts = [str(pq.ParquetFile(f).read().to_pylist()) for f in glob.glob(f"{scratch}/**/*.parquet", recursive=True)]
     assert any("bo@x.test" in t for t in texts) and not any("ann@x.test" in t.lower() for t in texts)
+
+
+def test_rows_stay_where_they_are_while_few_customers_are_erased(spark):
+    rows = raw_rows(spark, [sale(customer=("Bo", "Dal", "bo@x.test"))])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table asked for requests were large
+    try:
+        plan = erasure.erase_customers(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
