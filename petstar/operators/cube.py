@@ -1,21 +1,42 @@
 """One table for pivot reports: sales by year, product category, store country and customer country, with all subtotals.
 
 Sales are first reduced to one row per combination of ids, and then per combination of headings and
-customer. Only such rows are repeated for the sixteen selections of headings. Once a selection has one row per
-customer, different customers are counted like any other row.
+customer. A customer's rows are put in order, so that the first of them in each group can be told from the row
+before it; only that one counts the customer. What is then left, one row per combination of headings, is
+repeated for the sixteen selections of headings.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petstar.functions.totals import stable, sum_sql
 
 HEADINGS = ("year", "product_category", "store_country", "customer_country")
 _SELECTIONS = [chosen for n in range(len(HEADINGS) + 1) for chosen in combinations(HEADINGS, n)]
+# Every selection is, in some order, the beginning of one of these.
+_ORDERS = [tuple(HEADINGS[i] for i in order) for order in (
+    (0, 1, 2, 3), (1, 2, 3, 0), (2, 3, 0, 1), (3, 0, 1, 2), (0, 2, 1, 3), (1, 3, 0, 2))]
+
+
+def _with_new_from(rows: DataFrame) -> DataFrame:
+    """For each of ``_ORDERS``, the number of its headings from which on a customer's row differs from all before it."""
+    for i, order in enumerate(_ORDERS):
+        rows = rows.withColumn("_before", F.lag(F.struct(*order)).over(Window.partitionBy("customer_id").orderBy(*order)))
+        new_from = F.when(F.col("_before").isNull(), 0)
+        for n, heading in enumerate(order, 1):
+            new_from = new_from.when(~F.col(heading).eqNullSafe(F.col(f"_before.{heading}")), n)
+        rows = rows.withColumn(f"_new_from_{i}", new_from).drop("_before")
+    return rows
+
+
+def _customers(chosen: tuple[str, ...]) -> Column:
+    """The number of different customers in a group by the ``chosen`` headings, as a sum over its rows."""
+    i = next(i for i, order in enumerate(_ORDERS) if set(order[:len(chosen)]) == set(chosen))
+    return F.count(F.when(F.col(f"_new_from_{i}") <= len(chosen), F.col("customer_id")))
 
 
 def sales_cube(star: dict[str, DataFrame]) -> DataFrame:
@@ -31,12 +52,13 @@ def sales_cube(star: dict[str, DataFrame]) -> DataFrame:
               .join(star["store"].select("store_id", "store_country"), "store_id", "left")
               .join(star["customer"].select("customer_id", "customer_country"), "customer_id", "left"))
     sums = [F.sum(c).alias(c) for c in ("revenue", "num_sales")]
-    headed = headed.groupBy(*HEADINGS, "customer_id").agg(*sums)
+    headed = _with_new_from(headed.groupBy(*HEADINGS, "customer_id").agg(*sums))
+    combined = headed.groupBy(*HEADINGS).agg(*sums, *[_customers(chosen).alias(f"_customers_{i}") for i, chosen in enumerate(_SELECTIONS)])
     selections = F.array(*[F.struct(F.lit(",".join(chosen)).alias("grouped_by"), *[
-        (F.col(h) if h in chosen else F.lit(None).cast("int" if h == "year" else "string")).alias(h) for h in HEADINGS]) for chosen in _SELECTIONS])
-    groups = headed.select(F.explode(selections).alias("group"), "customer_id", "revenue", "num_sales").select("group.*", "customer_id", "revenue", "num_sales")
-    return (groups.groupBy("grouped_by", *HEADINGS, "customer_id").agg(*sums)
-            .groupBy("grouped_by", *HEADINGS).agg(*sums, F.count("customer_id").alias("num_customers"))
+        (F.col(h) if h in chosen else F.lit(None).cast("int" if h == "year" else "string")).alias(h) for h in HEADINGS],
+        F.col(f"_customers_{i}").alias("num_customers")) for i, chosen in enumerate(_SELECTIONS)])
+    groups = combined.select(F.explode(selections).alias("group"), "revenue", "num_sales").select("group.*", "revenue", "num_sales")
+    return (groups.groupBy("grouped_by", *HEADINGS).agg(*sums, F.sum("num_customers").alias("num_customers"))
             .select("grouped_by", *HEADINGS, stable(F.col("revenue")).alias("revenue"), "num_sales", "num_customers"))
 
 
