@@ -16,14 +16,23 @@ from petstar.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, TOXIC_FROM, to
 from petstar.sources.tables import read_table
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The text of ``docs``, once, and all other columns in ``_document``, away from the names of new ones."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c.lower() != "text"]).alias("_document"))
+
+
+def _together(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows set apart by ``_apart`` with the columns of ``docs`` again."""
+    return found.select("text", "_document.*").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without toxic language, by a model of the confirmed toxic ones.
 
     A null or empty text holds none and stays, also without a doc_id. A score of just TOXIC_FROM is toxic.
     """
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels").select("doc_id", "toxic"))
-    own = docs.select(F.struct(*docs.columns).alias("_document"), "text")
-    return toxicity.score_toxicity(own, model).where(F.col("score") < TOXIC_FROM).select("_document.*")
+    return _together(toxicity.score_toxicity(_apart(docs), model).where(F.col("score") < TOXIC_FROM), docs)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

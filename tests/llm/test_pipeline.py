@@ -72,3 +72,11 @@ def test_long_texts_repeat_no_words_by_chance(spark):
     assert quality.count_text(docs).select("n_words", "n_repeat_words").first() == (3_000_000, 0)
     again = docs.selectExpr("doc_id", "concat(text, ' ', substr(text, 1, 11)) AS text")  # 1 2 3 4 5 6
     assert quality.count_text(again).first().n_repeat_words == 12
+
+
+def test_each_text_is_handed_on_once_and_columns_stay(spark):
+    docs = spark.createDataFrame([("en", "some words", 1), (None, None, None)], "lang string, Text string, doc_id long")
+    apart = corpus_pipeline._apart(docs)
+    assert apart.schema["_document"].dataType.names == ["lang", "doc_id"]
+    assert corpus_pipeline._together(apart, docs).schema == docs.schema
+    assert sorted(map(str, corpus_pipeline._together(apart, docs).collect())) == sorted(map(str, docs.collect()))
