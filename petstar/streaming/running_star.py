@@ -59,6 +59,8 @@ def start_star(raw: DataFrame, database: str, checkpoint_dir: str, location: str
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        # One job fills the cache. The jobs of add_batch start together and would all wait for its same parts.
+        batch.count()
         add_batch(TableStore(batch.sparkSession, database, location), batch, str(batch_id))
         batch.unpersist()
 
