@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from petstar.llm.batches import release_memory
 from petstar.llm.tokens import word_encoder
 from petstar.llm.words import slices
 
@@ -47,6 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start),
                 pa.array(length), values.cast(pa.binary())], ["doc_id", "piece", "start", "length", "ids"])
+        release_memory()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from petstar.llm import (chat, decontamination, licences, ngram_join, packing, quality, queries, sharding, token_files,
+from petstar.llm import (batches, chat, decontamination, licences, ngram_join, packing, quality, queries, sharding, token_files,
                          toxicity, url_filter, words)
 from petstar.llm.tokens import word_encoder
 
@@ -212,6 +212,14 @@ def test_texts_are_hashed_a_megabyte_at_a_time():
     assert sum(p.num_rows for p in parts) == 40 and max(p.num_rows for p in parts) * 110_000 <= 1 << 20
 
 
+def test_columns_are_computed_over_small_pieces_of_text(spark):
+    rows = [(i, "some words " * 1_000) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = batches.add_columns(docs, "piece_bytes long", lambda part: [pa.array([part.column("text").nbytes] * part.num_rows)])
+    got = [r.piece_bytes for r in found.collect()]
+    assert len(got) == 100 and max(got) < 300_000
+
+
 def test_likeness_tells_trusted_text_from_junk(spark):
     rows = [(i, " ".join(random.Random(i).choices(["the", "tree", "grows", "slowly"], k=60)) if i % 2 else "$$$ buy ### now " * 20) for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
