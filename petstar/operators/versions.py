@@ -14,40 +14,49 @@ from pyspark.sql import functions as F
 
 from petstar.functions.convert import to_double, to_int, to_sale_date
 from petstar.functions.sql_text import date_sql, nulls_first, typed_sql
-from petstar.operators.dims import typed, with_dense_ids
+from petstar.operators.dims import typed
 from petstar.schema import KEYED_DIMS, DimSpec
 
+# Sales that a task which sorts whole members takes on average.
+SALES_PER_TASK = 100_000
 
-def member_days(raw: DataFrame, spec: DimSpec) -> DataFrame:
-    """Key, ``day``, ``attributes`` (the smallest row of them that day), ``sales`` and the number of the ``version``.
 
-    Rows with a null key part or without a valid sale date are left out.
+def member_days(raw: DataFrame, spec: DimSpec, tasks: int) -> DataFrame:
+    """Key, ``day``, the id of the version valid then, its ``valid_to`` (null for the last) and ``num_sales``.
+
+    ``attributes``, the smallest row of them that day, stand only where a version ``starts``. Rows with a null key part or
+    without a valid sale date are left out. Ids hold for one evaluation, so the result has to be written before it is used twice.
     """
     days = (raw.select(*spec.keys, to_sale_date("sale_date").alias("day"), F.struct(*[typed(a) for a in spec.attrs]).alias("attributes"))
-            .dropna(subset=[*spec.keys, "day"]).groupBy(*spec.keys, "day")
-            .agg(F.min("attributes").alias("attributes"), F.count(F.lit(1)).alias("sales")))
-    by_day = Window.partitionBy(*spec.keys).orderBy("day")
-    changed = ~F.col("attributes").eqNullSafe(F.lag("attributes").over(by_day))
-    return days.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(by_day)).drop("changed")
+            .dropna(subset=[*spec.keys, "day"])
+            # Rows are sorted by day and by version. They take up much more memory than in files and shuffles, so their number sets
+            # that of the tasks, and none sorts all that one part of a file holds.
+            .repartition(tasks, *spec.keys, "day").groupBy(*spec.keys, "day")
+            .agg(F.min("attributes").alias("attributes"), F.count(F.lit(1)).alias("sales"))
+            .repartition(tasks, *spec.keys))
+    member = Window.partitionBy(*spec.keys)
+    by_day, later = member.orderBy("day"), member.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("starts", ~F.col("attributes").eqNullSafe(F.lag("attributes").over(by_day))).withColumn("row", F.monotonically_increasing_id())
+    return (days.withColumn(spec.id_col, F.last(F.when(F.col("starts"), F.col("row")), ignorenulls=True).over(by_day))
+            .withColumn("valid_to", F.date_sub(F.last(F.when(F.col("starts"), F.col("day")), ignorenulls=True).over(later), 1))
+            .withColumn("num_sales", F.sum("sales").over(Window.partitionBy(*spec.keys, spec.id_col)))
+            .select(*spec.keys, "day", spec.id_col, "valid_to", "num_sales", "starts", F.when(F.col("starts"), F.col("attributes")).alias("attributes")))
 
 
 def member_versions(days: DataFrame, spec: DimSpec) -> DataFrame:
     """The dimension with one row for each version: its columns, ``valid_from``, ``valid_to`` (null for the last), ``num_sales`` and an id."""
-    found = days.groupBy(*spec.keys, "version").agg(F.min("day").alias("valid_from"), F.first("attributes").alias("attributes"), F.sum("sales").alias("num_sales"))
-    following = F.lead("valid_from").over(Window.partitionBy(*spec.keys).orderBy("valid_from"))
-    found = found.withColumn("valid_to", F.date_sub(following, 1))
     columns = [F.col(c) if c in spec.keys else F.col(f"attributes.{c}").alias(c) for c in spec.columns]
-    return with_dense_ids(found.select(*columns, "version", "valid_from", "valid_to", "num_sales"), [*spec.keys, "valid_from"], spec.id_col)
+    return days.where("starts").select(*columns, F.col("day").alias("valid_from"), "valid_to", "num_sales", spec.id_col)
 
 
-def sales_with_versions(raw: DataFrame, days: dict[str, DataFrame], versions: dict[str, DataFrame]) -> DataFrame:
+def sales_with_versions(raw: DataFrame, days: dict[str, DataFrame]) -> DataFrame:
     """One row per raw sale with the ids of the versions valid on its day; null for an incomplete key or no valid date."""
     keys = sorted({k for spec in KEYED_DIMS for k in spec.keys})
     sales = raw.select(*keys, to_sale_date("sale_date").alias("day"), to_int("sale_quantity").alias("sale_quantity"),
                        to_double("sale_total_price").alias("sale_total_price"))
     for spec in KEYED_DIMS:
-        ids = versions[spec.name].select(*spec.keys, "version", spec.id_col)
-        sales = sales.join(days[spec.name].select(*spec.keys, "day", "version").join(ids, [*spec.keys, "version"]).drop("version"), [*spec.keys, "day"], "left")
+        # There may be nearly as many days as sales, too many to send to every task, although they are small in a file.
+        sales = sales.join(days[spec.name].select(*spec.keys, "day", spec.id_col).hint("merge"), [*spec.keys, "day"], "left")
     return sales.select(*[spec.id_col for spec in KEYED_DIMS], "day", "sale_quantity", "sale_total_price")
 
 

@@ -120,10 +120,11 @@ def change_marts(star: dict[str, DataFrame], changes: DataFrame, store: TableSto
 
 def write_star_with_history(raw: DataFrame, store: TableStore) -> DataFrame:
     """Write the five keyed dimensions with a row for each version, and the sales that point at them; returns the versions."""
-    days = write_all(store, {f"{spec.name}_days": V.member_days(raw, spec) for spec in KEYED_DIMS})
+    tasks = raw.count() // V.SALES_PER_TASK + 1
+    days = write_all(store, {f"{spec.name}_days": V.member_days(raw, spec, tasks) for spec in KEYED_DIMS})
     days = {spec.name: days[f"{spec.name}_days"] for spec in KEYED_DIMS}
     versions = run_together({spec.name: (lambda spec=spec: store.write(spec.name, V.member_versions(days[spec.name], spec))) for spec in KEYED_DIMS})
-    store.write("fact_sales", V.sales_with_versions(raw, days, versions))
+    store.write("fact_sales", V.sales_with_versions(raw, days))
     return V.list_versions(versions)
 
 
