@@ -19,6 +19,9 @@ from petstar.sources import files
 class TableStore:
     """Tables of one catalog database, stored as Parquet in its folder."""
 
+    # Repeating text takes so little space that one file could hold millions of rows, which then one task alone would read.
+    rows_per_file = 200_000
+
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
@@ -51,10 +54,13 @@ class TableStore:
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.catalog.createTable(name, path, "parquet", schema, recursiveFileLookup="true")
 
+    def _write(self, df: DataFrame, folder: str) -> None:
+        df.write.mode("overwrite").option("maxRecordsPerFile", self.rows_per_file).parquet(folder)
+
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Replace ``table`` with the rows of ``df`` and return the written table."""
         version = self._version(table) + 1
-        df.write.mode("overwrite").parquet(self._folder(table, version))
+        self._write(df, self._folder(table, version))
         files.mark(self.spark, f"{self.location}/{table}/_versions/{version}")
         self._show(table, self.spark.read.parquet(self._folder(table, version)).schema)
         return self.read(table)
@@ -75,7 +81,7 @@ class TableStore:
             self.write(table, df.limit(0))
         folder = self._folder(table, self._version(table))
         if f"batch-{batch}" not in files.names(self.spark, folder):
-            df.write.mode("overwrite").parquet(f"{folder}/_batch-{batch}")
+            self._write(df, f"{folder}/_batch-{batch}")
             files.publish(self.spark, f"{folder}/_batch-{batch}", f"{folder}/batch-{batch}")
         self._show(table)
         return self.read(table)

@@ -59,3 +59,11 @@ def test_dimensions_follow_the_raw_table(spark, scratch):
         rows = [sale(seller=(f"s{i}", "x", "y")) for i in range(sellers)]
         raw_rows(spark, rows).write.mode("overwrite").parquet(f"{scratch}/mock_data.parquet")
         assert runs.dim_seller(spark, scratch).count() == sellers
+
+
+def test_files_hold_few_enough_rows_to_be_shared(spark, scratch):
+    store = TableStore(spark, "shared_files", scratch)
+    store.rows_per_file = 10
+    store.write("t", spark.range(35).coalesce(1))
+    table = store.append("t", spark.range(15).coalesce(1), "more")
+    assert table.count() == 50 and len(table.inputFiles()) == 6
